@@ -64,3 +64,7 @@ def assert_same(df, con, sql: str):
             f"rows differ: spark {sum(got.values())} vs sql {sum(want.values())}\n"
             f"only in spark: {extra}\nonly in sql: {missing}"
         )
+
+
+def sf_dir_path(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
