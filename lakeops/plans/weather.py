@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeops.functions.expressions import key_equals, on_dates, station_text
 from lakeops.operators.dedup import latest_per_key
+from lakeops.operators.incremental import IncrementalTable
 from lakeops.operators.joins import lookup_join
 from lakeops.operators.profile import (
     column_null_profile,
@@ -567,3 +568,16 @@ def run_approx_temp_percentiles(spark: SparkSession, base: str) -> DataFrame:
 
 def run_readings_sample(spark: SparkSession, base: str) -> DataFrame:
     return readings_sample(_readings(spark, base))
+
+
+def run_readings_incremental_append(spark: SparkSession, base: str) -> DataFrame:
+    """Append readings in runs cut at the start of 2000, 2010 and 2020 and then
+    without a bound, rerunning the 2010 cut-off once as after a stop."""
+    readings = _readings(spark, base)
+    table = IncrementalTable(spark, fresh_location(spark, "readings-incremental"), "loaded_at")
+    utc = dt.timezone.utc
+    cuts = [dt.datetime(2000, 1, 1, tzinfo=utc), dt.datetime(2010, 1, 1, tzinfo=utc),
+            dt.datetime(2010, 1, 1, tzinfo=utc), dt.datetime(2020, 1, 1, tzinfo=utc), None]
+    for cut in cuts:
+        table.append_since_mark(readings, cut)
+    return table.read(readings.schema)

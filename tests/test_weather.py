@@ -34,3 +34,36 @@ CASES = [
 def test_matches_reference_sql(spark, odd, fn, sql):
     df = getattr(weather, fn)(spark, odd)
     assert_same(df, duck(odd), getattr(weather_sql, sql))
+
+
+@pytest.mark.parametrize("fn", ["run_land_dataset", "run_readings_incremental_append"])
+def test_lake_copies_hold_exactly_the_input(spark, odd, fn):
+    df = getattr(weather, fn)(spark, odd)
+    assert df.schema == spark.read.parquet(f"{odd}/readings.parquet").schema
+    assert_same(df, duck(odd), "SELECT * FROM readings")
+
+
+def test_incremental_rerun_and_crash_leave_no_duplicates(spark, odd, tmp_path):
+    import datetime as dt
+    from lakeops.operators.incremental import IncrementalTable
+    src = spark.read.parquet(f"{odd}/readings.parquet")
+    t = IncrementalTable(spark, str(tmp_path / "inc"))
+    cut = dt.datetime(2005, 1, 1, tzinfo=dt.timezone.utc)
+    first = t.append_since_mark(src, cut)
+    assert t.append_since_mark(src, cut) == 0
+    # a run that wrote data but stopped before committing is ignored
+    src.limit(5).write.parquet(str(tmp_path / "inc" / "data" / "run-orphan"))
+    rest = t.append_since_mark(src, None)
+    assert first + rest == src.count()
+    assert_same(t.read(src.schema), duck(odd), "SELECT * FROM readings")
+
+
+def test_land_dataset_replaces_and_keeps_schema_when_empty(spark, odd, tmp_path):
+    from lakeops.sources.parquet import land_dataset
+    src = spark.read.parquet(f"{odd}/readings.parquet")
+    target = str(tmp_path / "landed")
+    land_dataset(src, target)
+    again = land_dataset(src, target)
+    assert again.count() == src.count()
+    empty = land_dataset(src.limit(0), target, partition_by=["weatherType"])
+    assert empty.count() == 0 and empty.schema == src.schema
