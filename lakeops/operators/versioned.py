@@ -3,15 +3,20 @@ commits, history, time travel and rollback.
 
 Layout of a table at ``location``::
 
-    <location>/data/v<snapshot_id>-<token>/   one immutable Parquet dataset per version
+    <location>/data/v<snapshot_id>-<token>/   immutable Parquet data written by one commit
     <location>/history/                       one small Parquet file per commit
 
-A commit first writes the new version's data folder and only then appends its history
-entry, so readers, who resolve versions through the history, never see a half-written
-version; a failed write leaves the previous current version as it was. Snapshot ids are
-1, 2, 3, ... in commit order and ``made_current_at`` is the commit's wall-clock time.
-
-Limits: one writer at a time per table, and every commit rewrites the whole table.
+A version is the list of data folders it consists of. Most commits write one new
+folder holding the whole content; an append commit reuses its parent's folders and
+adds one holding only the new rows, so inserting a batch costs the batch, not the
+table. A commit first writes its data and only then appends its history entry, so
+readers, who resolve versions through the history, never see a half-written
+version; a failed write leaves the previous current version as it was. Snapshot ids
+are 1, 2, 3, ... in commit order and ``made_current_at`` is the commit's wall-clock
+time.
+
+Limits: one writer at a time per table; updates and merges that change rows
+rewrite the whole table.
 All reads and writes go through Spark, so any Hadoop-compatible file system works.
 """
 
@@ -25,6 +30,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     LongType,
     StringType,
     StructField,
@@ -39,6 +45,7 @@ HISTORY_SCHEMA = StructType(
         StructField("operation", StringType(), False),
         StructField("made_current_at", TimestampType(), False),
         StructField("path", StringType(), False),
+        StructField("paths", ArrayType(StringType(), False), False),
     ]
 )
 
@@ -79,29 +86,34 @@ class VersionedTable:
         )
         return None if row is None else int(row["snapshot_id"])
 
-    def snapshot_path(self, snapshot_id: int | None = None) -> str:
+    def _entry(self, snapshot_id: int | None = None):
         entries = self._entries()
         if not entries:
             raise UnknownSnapshotError(f"table at {self.location} has no versions")
         if snapshot_id is None:
-            newest = max(entries, key=lambda r: (r["made_current_at"], r["snapshot_id"]))
-            return newest["path"]
+            return max(entries, key=lambda r: (r["made_current_at"], r["snapshot_id"]))
         for entry in entries:
             if entry["snapshot_id"] == snapshot_id:
-                return entry["path"]
+                return entry
         raise UnknownSnapshotError(
             f"table at {self.location} has no snapshot {snapshot_id}"
         )
 
+    def snapshot_paths(self, snapshot_id: int | None = None) -> list[str]:
+        """Data folders making up the current version or version ``snapshot_id``."""
+        return list(self._entry(snapshot_id)["paths"])
+
     def read(self, snapshot_id: int | None = None) -> DataFrame:
         """The current version, or the version with ``snapshot_id`` (error if unknown)."""
-        return self.spark.read.parquet(self.snapshot_path(snapshot_id))
+        paths = self.snapshot_paths(snapshot_id)
+        schema = self.spark.read.parquet(paths[0]).schema
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def exists(self) -> bool:
         return bool(self._entries())
 
     # -- committing --------------------------------------------------------------
-    def _commit(self, df: DataFrame, operation: str) -> int:
+    def _commit(self, df: DataFrame, operation: str, append: bool = False) -> int:
         if operation not in OPERATIONS:
             raise ValueError(f"unknown operation {operation!r}")
         entries = self._entries()
@@ -113,6 +125,11 @@ class VersionedTable:
         snapshot_id = (max(r["snapshot_id"] for r in entries) + 1) if entries else 1
         path = f"{self.location}/data/v{snapshot_id}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
+        paths = [path]
+        if append:
+            if parent is None:
+                raise ValueError("cannot append to a table without versions")
+            paths = self.snapshot_paths(parent) + [path]
         made_current_at = dt.datetime.now(dt.timezone.utc)
         if entries:
             last = max(r["made_current_at"] for r in entries)
@@ -121,7 +138,7 @@ class VersionedTable:
             if made_current_at <= last:
                 made_current_at = last + dt.timedelta(microseconds=1)
         entry = self.spark.createDataFrame(
-            [(snapshot_id, parent, operation, made_current_at, path)], HISTORY_SCHEMA
+            [(snapshot_id, parent, operation, made_current_at, path, paths)], HISTORY_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.history_path)
         return snapshot_id
@@ -134,6 +151,10 @@ class VersionedTable:
         """Publish ``df`` as a new version recorded with ``operation``."""
         return self._commit(df, operation)
 
+    def append(self, rows: DataFrame, operation: str = "merge") -> int:
+        """A new version holding the current rows plus ``rows``, writing only ``rows``."""
+        return self._commit(rows, operation, append=True)
+
     def update(self, assignments: Mapping[str, str], where: str) -> int:
         """``UPDATE t SET col = expr, ... WHERE predicate`` as one new version.
 

@@ -240,16 +240,17 @@ def merge_event_batch(table: VersionedTable, batch: DataFrame) -> int | None:
     """Insert a batch's new event ids into the event table as one atomic commit.
 
     Within the batch the earliest copy of an id wins; ids already in the table are
-    ignored, so merging the same batch again commits nothing new.
+    ignored, so merging the same batch again commits nothing new. Only the new rows
+    are written (an append commit); the existing table is read for its ids alone.
     """
     first = dedup_events(batch)
     if not table.exists():
         return table.create_or_replace(first)
-    current = table.read()
-    fresh = first.join(current.select("event_id"), on="event_id", how="left_anti")
+    known = table.read().select("event_id")
+    fresh = first.join(known, on="event_id", how="left_anti")
     if fresh.isEmpty():
         return None
-    return table.commit(current.unionByName(fresh), "merge")
+    return table.append(fresh, "merge")
 
 
 def upsert_events_in_batches(
