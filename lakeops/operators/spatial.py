@@ -43,12 +43,16 @@ def nearest_neighbours(
     id_col: str = "station_id",
     lat: str = "latitude",
     lon: str = "longitude",
-    start_km: float = 25.0,
+    start_km: float | None = None,
     radius_km: float = EARTH_RADIUS_KM,
 ) -> DataFrame:
     """For every point, the nearest other point (ties to the smaller id) and the
     great-circle distance to it. Points with no other point are left out.
 
+    The first grid's cell is half the spacing points would have if spread evenly over
+    the sphere (unless ``start_km`` is given), so typical points settle at once and
+    dense clusters do not produce large cells.
+
     Exact by construction: a point is settled at a grid level once its best candidate
     lies within the cell size, since every point that close was a candidate. The
     others move to a grid twice as coarse; the coarsest grid (cell size 2, the
@@ -59,6 +63,10 @@ def nearest_neighbours(
     neighbours = list(itertools.product((-1, 0, 1), repeat=3))
     pending = base
     settled = []
+    if start_km is None:
+        n = max(base.count(), 1)
+        spacing = math.sqrt(4 * math.pi * radius_km ** 2 / n)
+        start_km = min(max(spacing / 2, 1.0), math.pi * radius_km)
     size = chord_of_km(start_km, radius_km)
     while True:
         last = size >= 2.0
