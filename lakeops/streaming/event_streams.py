@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from typing import Iterator
+import datetime as dt
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -18,15 +18,20 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from lakeops.functions.expressions import attribute, entity_key
+from lakeops.functions.expressions import attribute, entity_key, utc_date
+from lakeops.operators.dedup import earliest_per_key
 from lakeops.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from lakeops.sources.schemas import APP_EVENTS_SCHEMA
 from lakeops.streaming.sinks import arrivals, changelog_writer, latest_state, start
 
 ENRICH_FIELDS = ("country", "segment")
-REDELIVERY_WINDOW_MS = 3 * 24 * 3600 * 1000
+REDELIVERY_WINDOW = dt.timedelta(days=3)
 LATENESS = "14 days"
 
+SEEN_SCHEMA = StructType(
+    [StructField("event_id", LongType()), StructField("day", DateType()), StructField("batch_id", LongType())]
+)
+
 WINDOW_REVENUE_SCHEMA = StructType(
     [
         StructField("window_start", TimestampType()),
@@ -38,24 +43,12 @@ WINDOW_REVENUE_SCHEMA = StructType(
 )
 
 
-def _first_copy(redelivery_ms: int):
-    """State function: pass on the earliest copy of an event id once, remember the
-    id until the re-delivery window after its first arrival has passed."""
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values("_arrival_ms", kind="stable").head(1)
-        arrival = int(first["_arrival_ms"].iloc[0])
-        state.update((arrival,))
-        state.setTimeoutTimestamp(arrival + redelivery_ms)
-        yield first.drop(columns=["_arrival_ms"])
-
-    return step
+def _seen_ids(spark: SparkSession, seen_dir: str, since_day: dt.date, before_batch: int) -> DataFrame | None:
+    try:
+        seen = spark.read.schema(SEEN_SCHEMA).option("basePath", seen_dir).parquet(seen_dir)
+    except AnalysisException:
+        return None
+    return seen.where((F.col("day") >= F.lit(since_day)) & (F.col("batch_id") < before_batch)).select("event_id")
 
 
 def dedup_events(
@@ -65,38 +58,51 @@ def dedup_events(
     checkpoint_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    redelivery_ms: int = REDELIVERY_WINDOW_MS,
+    redelivery: dt.timedelta = REDELIVERY_WINDOW,
 ) -> StreamingQuery:
     """Pass each event id on once: its earliest-arriving copy.
 
-    Seen ids live in checkpointed state keyed by event id. Event-time progress is
-    tracked on ``ingested_at``; an id's state expires only once that progress is past
-    its first arrival plus ``redelivery_ms`` (re-deliveries arrive within it), so no
-    later copy can slip through while state is kept bounded.
+    Each micro-batch keeps the earliest copy per id (combined map-side), drops ids
+    already passed on, and appends the rest. Passed ids are the job's state: a table
+    under the checkpoint folder, partitioned by the day of first arrival. A batch
+    only consults the days within ``redelivery`` of its earliest arrival, since later
+    copies arrive within that window; older days are never read again. Every write
+    of batch ``n`` lands in folders of its own and replaces them when the batch is
+    replayed after a restart, and a batch only consults ids of earlier batches, so
+    replays pass on exactly what the first attempt did.
     """
-    stream = arrivals(spark, raw_dir, APP_EVENTS_SCHEMA, max_files_per_trigger)
-    state_schema = StructType([StructField("first_arrival_ms", LongType())])
-    deduped = (
-        stream.withColumn("_arrival_ms", F.unix_millis("ingested_at"))
-        .withWatermark("ingested_at", "1 hour")
-        .groupBy("event_id")
-        .applyInPandasWithState(
-            _first_copy(redelivery_ms),
-            APP_EVENTS_SCHEMA,
-            state_schema,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+    seen_dir = f"{checkpoint_dir.rstrip('/')}/seen_ids"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        first = earliest_per_key(batch, ["event_id"], ["ingested_at"])
+        earliest = first.agg(F.min("ingested_at")).first()[0]
+        if earliest is None:
+            return
+        since = (earliest - redelivery).date() - dt.timedelta(days=1)
+        seen = _seen_ids(batch.sparkSession, seen_dir, since, batch_id)
+        fresh = first if seen is None else first.join(seen, on="event_id", how="left_anti")
+        out = f"{sink_dir.rstrip('/')}/batch_id={batch_id}"
+        fresh.write.mode("overwrite").parquet(out)
+        passed = batch.sparkSession.read.schema(APP_EVENTS_SCHEMA).parquet(out)
+        (
+            passed.select("event_id", utc_date("ingested_at").alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .partitionBy("day", "batch_id")
+            .parquet(seen_dir)
         )
-    )
-    writer = (
-        deduped.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", sink_dir)
-        .outputMode("append")
-    )
+
+    stream = arrivals(spark, raw_dir, APP_EVENTS_SCHEMA, max_files_per_trigger)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(step)
     return start(writer, trigger)
 
 
+def read_deduped(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Everything the dedup stream has passed on."""
+    rows = spark.read.schema(APP_EVENTS_SCHEMA).option("basePath", sink_dir).parquet(sink_dir)
+    return rows.select(*APP_EVENTS_SCHEMA.fieldNames())
+
+
 def enrich_events(
     spark: SparkSession,
     raw_dir: str,
