@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +71,9 @@ def lookup_join(
     keyed = facts.where(F.col(key).isNotNull())
     unkeyed = facts.where(F.col(key).isNull()).select("*", *nulls)
 
+    # The dimension is often an aggregate; keep it so the size check and the join
+    # share one computation (spilling to disk when it does not fit in memory).
+    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
     dim_rows = dim.count()
     if dim_rows <= max_broadcast_rows:
         joined = keyed.join(F.broadcast(dim), on=key, how="left")
