@@ -1,10 +1,13 @@
 """Keeping the attribute store current from the stream of field writes.
 
-The store is kept as a versioned table of field entries: key, field, value and the
-(updated_at, update_id) of the write that set it (NULL for values loaded from the
-initial profiles). Each micro-batch merges its writes by keeping, per key and
-field, the entry with the greatest order, so a late write never overrides a newer
-one, and merging the same batch twice gives the same store.
+The store is a versioned table of field entries: key, field, value and the order
+(source, updated_at, update_id) of the write that set it (source 0 for values
+loaded from the initial profiles). It is merged on read: each micro-batch commits
+its entries as an append (writing only the batch), and readers keep, per key and
+field, the entry with the greatest order. A late write therefore never overrides a
+newer one, and appending a replayed batch again changes nothing. Every
+``compact_every`` batches the store is rewritten with only the winning entries, so
+reads stay proportional to the store, not to its history.
 """
 
 from __future__ import annotations
@@ -56,10 +59,16 @@ def merge_entries(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return winners.unionByName(markers)
 
 
+def compact_entries(entries: DataFrame) -> DataFrame:
+    """Winning entry per (key, field), plus one marker per key without fields."""
+    return merge_entries(entries, entries.limit(0))
+
+
 def store_view(entries: DataFrame) -> DataFrame:
-    """The store as ``key, attrs``: one row per key."""
+    """The store as ``key, attrs``: one row per key, resolved from all entries."""
+    resolved = compact_entries(entries)
     entry = F.when(F.col("field").isNotNull(), F.struct("field", "value"))
-    return entries.groupBy("key").agg(F.map_from_entries(F.collect_list(entry)).alias("attrs"))
+    return resolved.groupBy("key").agg(F.map_from_entries(F.collect_list(entry)).alias("attrs"))
 
 
 def init_store(store: VersionedTable, profiles: DataFrame) -> int:
@@ -73,14 +82,19 @@ def upsert_profiles_stream(
     checkpoint_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
-    """Merge each micro-batch of field writes into the versioned store as a new version."""
+    """Merge each micro-batch of field writes into the versioned store as a new
+    version (an append of the batch's entries), compacting every ``compact_every``
+    batches."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = write_entries(batch)
         if incoming.isEmpty():
             return
-        store.commit(merge_entries(store.read(), incoming), "merge")
+        store.append(incoming, "merge")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.commit(compact_entries(store.read()), "merge")
 
     stream = arrivals(spark, raw_dir, PROFILE_UPDATES_SCHEMA, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
