@@ -305,13 +305,15 @@ def enrich_with_client(
 def map_partitions(
     df: DataFrame,
     fn: Callable[[Iterable[dict]], Iterable[tuple]],
-    schema: StructType,
+    schema: StructType | str,
 ) -> DataFrame:
     """Run a row-wise partition function and name its output with a declared schema.
 
     ``fn`` receives an iterator of row dicts and yields tuples in ``schema`` order.
     Rows travel in Arrow batches; the schema is never inferred from the output.
     """
+    if isinstance(schema, str):
+        schema = df.sparkSession.createDataFrame([], schema).schema
     names = [f.name for f in schema.fields]
     arrow_schema = pa.schema(
         [pa.field(f.name, _arrow_type(f.dataType), nullable=True) for f in schema.fields]
