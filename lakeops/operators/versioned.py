@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from typing import Mapping
+from typing import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,16 +59,20 @@ class UnknownSnapshotError(KeyError):
 class VersionedTable:
     """A named sequence of committed table versions stored under ``location``."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.history_path = f"{self.location}/history"
+        self.options = dict(options or {})
+
+    def _reader(self):
+        return self.spark.read.options(**self.options)
 
     # -- reading -----------------------------------------------------------------
     def history(self) -> DataFrame:
         """One row per commit: snapshot_id, parent_id, operation, made_current_at, path."""
         try:
-            return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
+            return self._reader().schema(HISTORY_SCHEMA).parquet(self.history_path)
         except AnalysisException:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
 
@@ -103,17 +107,24 @@ class VersionedTable:
         """Data folders making up the current version or version ``snapshot_id``."""
         return list(self._entry(snapshot_id)["paths"])
 
-    def read(self, snapshot_id: int | None = None) -> DataFrame:
-        """The current version, or the version with ``snapshot_id`` (error if unknown)."""
+    def read(self, snapshot_id: int | None = None, schema=None) -> DataFrame:
+        """The current version, or the version with ``snapshot_id`` (error if unknown).
+
+        Pass ``schema`` to read a version that may hold no data files (an empty
+        partitioned write keeps no schema of its own).
+        """
         paths = self.snapshot_paths(snapshot_id)
-        schema = self.spark.read.parquet(paths[0]).schema
-        return self.spark.read.schema(schema).parquet(*paths)
+        if schema is None:
+            schema = self._reader().parquet(paths[0]).schema
+        return self._reader().schema(schema).parquet(*paths)
 
     def exists(self) -> bool:
         return bool(self._entries())
 
     # -- committing --------------------------------------------------------------
-    def _commit(self, df: DataFrame, operation: str, append: bool = False) -> int:
+    def _commit(
+        self, df: DataFrame, operation: str, append: bool = False, partition_by: Sequence[str] = ()
+    ) -> int:
         if operation not in OPERATIONS:
             raise ValueError(f"unknown operation {operation!r}")
         entries = self._entries()
@@ -124,7 +135,10 @@ class VersionedTable:
             ]
         snapshot_id = (max(r["snapshot_id"] for r in entries) + 1) if entries else 1
         path = f"{self.location}/data/v{snapshot_id}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists").options(**self.options)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         paths = [path]
         if append:
             if parent is None:
@@ -140,12 +154,12 @@ class VersionedTable:
         entry = self.spark.createDataFrame(
             [(snapshot_id, parent, operation, made_current_at, path, paths)], HISTORY_SCHEMA
         )
-        entry.coalesce(1).write.mode("append").parquet(self.history_path)
+        entry.coalesce(1).write.mode("append").options(**self.options).parquet(self.history_path)
         return snapshot_id
 
-    def create_or_replace(self, df: DataFrame) -> int:
+    def create_or_replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Make ``df`` the table's whole content and schema, as a new version."""
-        return self._commit(df, "create_or_replace")
+        return self._commit(df, "create_or_replace", partition_by=partition_by)
 
     def commit(self, df: DataFrame, operation: str = "merge") -> int:
         """Publish ``df`` as a new version recorded with ``operation``."""

@@ -111,11 +111,12 @@ def score_rain(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def rain_next_day(readings: DataFrame, model_path: str, scores_path: str) -> DataFrame:
-    """Train on days up to 2019, save the model, score 2020 onwards and write the scores."""
+    """Train on days up to 2019, save the model, score 2020 onwards and write the
+    scores (both locations must be new)."""
     examples = _with_station_share(rain_examples(readings)).checkpoint()
     model = train_rain_model(examples)
-    model.write().overwrite().save(model_path)
-    score_rain(model, examples).write.mode("overwrite").parquet(scores_path)
+    model.write().save(model_path)
+    score_rain(model, examples).write.parquet(scores_path)
     return readings.sparkSession.read.parquet(scores_path)
 
 

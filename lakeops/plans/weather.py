@@ -151,18 +151,19 @@ def quarantine_reason(readings: DataFrame) -> DataFrame:
 
 
 def write_quarantine(readings: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean rows and quarantined rows (with reason) to their tables.
+    """Write clean rows and quarantined rows (with reason) to two new tables.
 
     The checked rows are written once to a staging table and split from there, so
-    the source is validated in one pass. Returns all rows with their reason.
+    the source is validated in one pass; bad rows never fail the job. The target
+    locations must not exist yet. Returns all rows with their reason.
     """
     checked = quarantine_reason(readings)
     staged_path = quarantine_path.rstrip("/") + "_checked"
-    checked.write.mode("overwrite").parquet(staged_path)
+    checked.write.parquet(staged_path)
     spark = readings.sparkSession
     staged = spark.read.schema(checked.schema).parquet(staged_path)
-    staged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    staged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    staged.where(F.col("reason").isNull()).drop("reason").write.parquet(clean_path)
+    staged.where(F.col("reason").isNotNull()).write.parquet(quarantine_path)
     return staged
 
 

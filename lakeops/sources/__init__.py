@@ -5,6 +5,7 @@ from lakeops.sources.parquet import (
     fetch_rows,
     from_rows,
     land_dataset,
+    read_landed,
     read_parquet,
     read_table,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "fetch_rows",
     "from_rows",
     "land_dataset",
+    "read_landed",
     "read_parquet",
     "read_table",
 ]

@@ -73,22 +73,31 @@ def land_dataset(
     partition_by: Sequence[str] = (),
     store: ObjectStore | None = None,
 ) -> DataFrame:
-    """Write ``df`` as Parquet at ``target``, replacing what was there, and read it back.
-
-    The write is distributed (one file per task, no single-machine copy). The target
-    folder is created when missing. Reading back uses the input's schema, so an empty
-    input (which writes no data files) still yields a table with the right columns, and
-    partition columns come back with their original types and in their stored order.
+    """Land ``df`` as Parquet at ``target``, replacing what was there, and read it back.
+
+    ``target`` is a versioned table location (created when missing): each landing is
+    a distributed write into a fresh folder, published by a history entry, so the
+    new content replaces the old one for every reader at once, a failed landing
+    leaves the previous content in place, and nothing is ever deleted. Reading back
+    uses the input's schema, so an empty input (which writes no data files) still
+    yields a table with the right columns, and partition columns come back with
+    their original types and in their stored order.
     """
-    spark = df.sparkSession
-    writer = df.write.mode("overwrite")
-    if store is not None:
-        writer = writer.options(**store.options())
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    landed = read_parquet(spark, target, schema=df.schema, store=store)
-    return landed.select(*df.columns)
+    from lakeops.operators.versioned import VersionedTable
+
+    table = VersionedTable(df.sparkSession, target, store.options() if store is not None else None)
+    table.create_or_replace(df, partition_by=partition_by)
+    return read_landed(df.sparkSession, target, df.schema, store).select(*df.columns)
+
+
+def read_landed(
+    spark: SparkSession, target: str, schema: StructType | None = None, store: ObjectStore | None = None
+) -> DataFrame:
+    """The current content of a dataset landed with :func:`land_dataset`."""
+    from lakeops.operators.versioned import VersionedTable
+
+    table = VersionedTable(spark, target, store.options() if store is not None else None)
+    return table.read(schema=schema)
 
 
 def fetch_rows(df: DataFrame, max_rows: int) -> list[Row]:

@@ -22,15 +22,21 @@ from lakeops.functions.expressions import attribute, entity_key, utc_date
 from lakeops.operators.dedup import earliest_per_key
 from lakeops.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from lakeops.sources.schemas import APP_EVENTS_SCHEMA
-from lakeops.streaming.sinks import arrivals, changelog_writer, latest_state, start
+from lakeops.streaming.sinks import arrivals, attempt_folder, changelog_writer, latest_state, start
 
 ENRICH_FIELDS = ("country", "segment")
 REDELIVERY_WINDOW = dt.timedelta(days=3)
 LATENESS = "14 days"
 
 SEEN_SCHEMA = StructType(
-    [StructField("event_id", LongType()), StructField("day", DateType()), StructField("batch_id", LongType())]
+    [
+        StructField("event_id", LongType()),
+        StructField("day", DateType()),
+        StructField("batch_id", LongType()),
+        StructField("attempt", StringType()),
+    ]
 )
+COMMITTED_SCHEMA = StructType([StructField("batch_id", LongType()), StructField("attempt", StringType())])
 
 WINDOW_REVENUE_SCHEMA = StructType(
     [
@@ -63,34 +69,43 @@ def dedup_events(
     """Pass each event id on once: its earliest-arriving copy.
 
     Each micro-batch keeps the earliest copy per id (combined map-side), drops ids
-    already passed on, and appends the rest. Passed ids are the job's state: a table
-    under the checkpoint folder, partitioned by the day of first arrival. A batch
-    only consults the days within ``redelivery`` of its earliest arrival, since later
-    copies arrive within that window; older days are never read again. Every write
-    of batch ``n`` lands in folders of its own and replaces them when the batch is
-    replayed after a restart, and a batch only consults ids of earlier batches, so
-    replays pass on exactly what the first attempt did.
+    already passed on by earlier batches, and writes the rest. Passed ids are the
+    job's state: a table under the checkpoint folder, partitioned by the day of first
+    arrival. A batch only consults the days within ``redelivery`` of its earliest
+    arrival, since later copies arrive within that window; older days are never read
+    again. Writes never overwrite: each attempt at a batch goes to folders of its
+    own and is then recorded in ``<sink>/_committed``; a replay after a restart
+    computes the same rows (it only consults earlier batches), and readers take one
+    committed attempt per batch (:func:`read_deduped`).
     """
     seen_dir = f"{checkpoint_dir.rstrip('/')}/seen_ids"
+    committed_dir = f"{sink_dir.rstrip('/')}/_committed"
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         first = earliest_per_key(batch, ["event_id"], ["ingested_at"])
         earliest = first.agg(F.min("ingested_at")).first()[0]
         if earliest is None:
             return
         since = (earliest - redelivery).date() - dt.timedelta(days=1)
-        seen = _seen_ids(batch.sparkSession, seen_dir, since, batch_id)
+        seen = _seen_ids(session, seen_dir, since, batch_id)
         fresh = first if seen is None else first.join(seen, on="event_id", how="left_anti")
-        out = f"{sink_dir.rstrip('/')}/batch_id={batch_id}"
-        fresh.write.mode("overwrite").parquet(out)
-        passed = batch.sparkSession.read.schema(APP_EVENTS_SCHEMA).parquet(out)
+        out = attempt_folder(sink_dir, batch_id)
+        attempt = out.rsplit("attempt=", 1)[1]
+        fresh.write.parquet(out)
+        passed = session.read.schema(APP_EVENTS_SCHEMA).parquet(out)
         (
-            passed.select("event_id", utc_date("ingested_at").alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy("day", "batch_id")
+            passed.select(
+                "event_id", utc_date("ingested_at").alias("day"),
+                F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"),
+            )
+            .write.mode("append")
+            .partitionBy("day", "batch_id", "attempt")
             .parquet(seen_dir)
         )
+        session.createDataFrame([(batch_id, attempt)], COMMITTED_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(committed_dir)
 
     stream = arrivals(spark, raw_dir, APP_EVENTS_SCHEMA, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(step)
@@ -98,9 +113,16 @@ def dedup_events(
 
 
 def read_deduped(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Everything the dedup stream has passed on."""
-    rows = spark.read.schema(APP_EVENTS_SCHEMA).option("basePath", sink_dir).parquet(sink_dir)
-    return rows.select(*APP_EVENTS_SCHEMA.fieldNames())
+    """Everything the dedup stream has passed on: one committed attempt per batch."""
+    full = StructType(list(APP_EVENTS_SCHEMA.fields)).add("batch_id", "long").add("attempt", "string")
+    committed_dir = f"{sink_dir.rstrip('/')}/_committed"
+    try:
+        committed = spark.read.schema(COMMITTED_SCHEMA).parquet(committed_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], APP_EVENTS_SCHEMA)
+    chosen = committed.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.schema(full).option("basePath", sink_dir).parquet(f"{sink_dir.rstrip('/')}/batch_id=*")
+    return rows.join(chosen, on=["batch_id", "attempt"], how="left_semi").select(*APP_EVENTS_SCHEMA.fieldNames())
 
 
 def enrich_events(

@@ -1,13 +1,16 @@
 """Sinks for streams whose results are updated over time.
 
 An update-mode aggregation emits changed rows each micro-batch. ``changelog_writer``
-stores them under ``batch_id=<n>`` folders; writing a batch overwrites its own
-folder, so replaying a batch after a restart is harmless. ``latest_state`` reads the
-changelog back as the current result: for each key the row of the newest batch.
+stores them under ``batch_id=<n>/attempt=<token>`` folders, always new ones, so
+nothing is ever overwritten. A batch replayed after a restart writes the same rows
+again under another attempt, and a partly written attempt holds a subset of them;
+either way every row is that key's true value at batch ``n``. ``latest_state`` reads
+the changelog back as the current result: for each key a row of the newest batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +20,23 @@ from pyspark.sql.types import StructType
 from lakeops.operators.dedup import latest_per_key
 
 
+def attempt_folder(path: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id``."""
+    return f"{path.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+
+
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        batch.write.parquet(attempt_folder(path, batch_id))
 
     return write
 
 
 def latest_state(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """Current result from a changelog: per key, the row of the newest batch."""
-    full = StructType(list(schema.fields)).add("batch_id", "long")
+    """Current result from a changelog: per key, a row of the newest batch."""
+    full = StructType(list(schema.fields)).add("batch_id", "long").add("attempt", "string")
     log = spark.read.schema(full).option("basePath", path).parquet(path)
-    return latest_per_key(log, list(keys), ["batch_id"]).drop("batch_id")
+    return latest_per_key(log.drop("attempt"), list(keys), ["batch_id"]).drop("batch_id")
 
 
 def run_to_end(query) -> None:
