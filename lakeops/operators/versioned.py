@@ -15,8 +15,12 @@ version; a failed write leaves the previous current version as it was. Snapshot
 are 1, 2, 3, ... in commit order and ``made_current_at`` is the commit's wall-clock
 time.
 
-Limits: one writer at a time per table; updates and merges that change rows
-rewrite the whole table.
+Updates and merges are copy-on-write at file level: only files holding rows that
+may change are rewritten, and the new version lists the untouched files with the
+rewritten ones. A rollback publishes the old version's files again without copying.
+
+Limits: one writer at a time per table; a version lists its files in its history
+entry (no separate manifest files).
 All reads and writes go through Spark, so any Hadoop-compatible file system works.
 """
 
@@ -24,7 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from typing import Mapping, Sequence
+from typing import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -123,8 +127,15 @@ class VersionedTable:
 
     # -- committing --------------------------------------------------------------
     def _commit(
-        self, df: DataFrame, operation: str, append: bool = False, partition_by: Sequence[str] = ()
+        self,
+        df: DataFrame | None,
+        operation: str,
+        append: bool = False,
+        partition_by: Sequence[str] = (),
+        keep: Sequence[str] | None = None,
     ) -> int:
+        """Write ``df`` (if any) to a new folder and publish a version made of the kept
+        files or folders plus that folder."""
         if operation not in OPERATIONS:
             raise ValueError(f"unknown operation {operation!r}")
         entries = self._entries()
@@ -134,16 +145,23 @@ class VersionedTable:
                 "snapshot_id"
             ]
         snapshot_id = (max(r["snapshot_id"] for r in entries) + 1) if entries else 1
-        path = f"{self.location}/data/v{snapshot_id}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists").options(**self.options)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        paths = [path]
+        paths: list[str] = []
         if append:
             if parent is None:
                 raise ValueError("cannot append to a table without versions")
-            paths = self.snapshot_paths(parent) + [path]
+            paths = self.snapshot_paths(parent)
+        if keep is not None:
+            paths = list(keep)
+        path = ""
+        if df is not None:
+            path = f"{self.location}/data/v{snapshot_id}-{uuid.uuid4().hex[:12]}"
+            writer = df.write.mode("errorifexists").options(**self.options)
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(path)
+            paths.append(path)
+        if not paths:
+            raise ValueError("a version needs at least one data location")
         made_current_at = dt.datetime.now(dt.timezone.utc)
         if entries:
             last = max(r["made_current_at"] for r in entries)
@@ -169,19 +187,53 @@ class VersionedTable:
         """A new version holding the current rows plus ``rows``, writing only ``rows``."""
         return self._commit(rows, operation, append=True)
 
+    def rewrite(
+        self,
+        touched_rows: Callable[[DataFrame], DataFrame],
+        transform: Callable[[DataFrame], DataFrame],
+        operation: str,
+    ) -> int:
+        """Copy-on-write change of the current version, file by file.
+
+        ``touched_rows`` selects the rows that may change (it receives the current
+        rows with their file in ``_file`` and must keep that column); only the files
+        holding such rows are read, passed through ``transform`` (a row-preserving
+        projection) and written again. The new version is the untouched files plus
+        the rewritten ones, so a change costs the files it touches, not the table.
+        """
+        current = self.read()
+        files = current.inputFiles()
+        if not files:
+            return self._commit(transform(current), operation)
+        marked = current.withColumn("_file", F.input_file_name())
+        touched = sorted(
+            {r["_file"] for r in touched_rows(marked).select("_file").distinct().collect()}
+        )
+        kept = [f for f in files if f not in set(touched)]
+        if not touched:
+            return self._commit(None, operation, keep=kept)
+        changed = transform(self._reader().schema(current.schema).parquet(*touched))
+        return self._commit(changed.select(*current.columns), operation, keep=kept)
+
     def update(self, assignments: Mapping[str, str], where: str) -> int:
         """``UPDATE t SET col = expr, ... WHERE predicate`` as one new version.
 
         ``assignments`` and ``where`` are SQL text. Every expression sees the old row;
         a row whose predicate is NULL is left alone; results are cast back to the
-        column's type. Assigning to an unknown column is an error.
+        column's type. Assigning to an unknown column is an error. Only data files
+        holding matching rows are rewritten (see :meth:`rewrite`).
         """
-        current = self.read()
-        return self._commit(apply_update(current, assignments, where), "update")
+        apply_update(self.read().limit(0), assignments, where)
+        predicate = F.coalesce(F.expr(where), F.lit(False))
+        return self.rewrite(
+            lambda rows: rows.where(predicate),
+            lambda rows: apply_update(rows, assignments, where),
+            "update",
+        )
 
     def rollback(self, snapshot_id: int) -> int:
-        """Make version ``snapshot_id`` current again as a new commit."""
-        return self._commit(self.read(snapshot_id), "rollback")
+        """Make version ``snapshot_id`` current again as a new commit (no data is copied)."""
+        return self._commit(None, "rollback", keep=self.snapshot_paths(snapshot_id))
 
 
 def apply_update(df: DataFrame, assignments: Mapping[str, str], where: str) -> DataFrame:

@@ -122,7 +122,8 @@ def merge_corrections(table: VersionedTable, corrections: DataFrame, rejected_pa
 
     Rejected requests are written with their reason to ``rejected_path``; the ids of
     applied requests are appended to ``<table>/applied``. Requests already applied
-    are skipped, so rerunning the same batch commits nothing.
+    are skipped, so rerunning the same batch commits nothing. Only the data files
+    holding a corrected station-day are rewritten.
     """
     spark = corrections.sparkSession
     applied_path = f"{table.location}/applied"
@@ -138,7 +139,18 @@ def merge_corrections(table: VersionedTable, corrections: DataFrame, rejected_pa
         applicable = classified.where(F.col("reason").isNull()).drop("reason")
         if applicable.isEmpty():
             return None
-        snapshot = table.commit(apply_cell_changes(current, cell_changes(applicable)), "merge")
+        changes = cell_changes(applicable).cache()
+        keys = changes.select("station_id", "date")
+        if keys.count() <= DEFAULT_MAX_BROADCAST_ROWS:
+            keys = F.broadcast(keys)
+
+        def touched(rows: DataFrame) -> DataFrame:
+            named = rows.withColumn("_station", station_text("station_id"))
+            return named.join(
+                keys.withColumnRenamed("station_id", "_station"), on=["_station", "date"], how="left_semi"
+            )
+
+        snapshot = table.rewrite(touched, lambda rows: apply_cell_changes(rows, changes), "merge")
         applicable.select("correction_id", F.lit(snapshot).cast("long").alias("snapshot_id")).write.mode(
             "append"
         ).parquet(applied_path)

@@ -84,3 +84,25 @@ def test_merge_rerun_applies_nothing_twice(spark, odd, tmp_path):
     again = merge_corrections(t, corr, str(tmp_path / "rej"))
     assert first == 2 and again is None
     assert t.current_snapshot_id() == 2
+
+
+def test_update_rewrites_only_touched_files(spark, tmp_path):
+    t = VersionedTable(spark, str(tmp_path / "cow"))
+    rows = [(bytearray(f"ST{i % 8:09d}".encode()), dt.date(2000, 1, 1 + i % 28), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "station_id binary, date date, tempAvg int").repartition(8, "station_id")
+    v1 = t.create_or_replace(df)
+    files_before = t.read().inputFiles()
+    assert len(files_before) >= 2
+    t.update({"tempAvg": "tempAvg + 10"}, "CAST(station_id AS STRING) = 'ST000000003' AND date = DATE '2000-01-04'")
+    paths = t.snapshot_paths()
+    untouched = [p for p in paths if p in files_before]
+    assert len(untouched) == len(files_before) - 1 and len(paths) == len(untouched) + 1
+    before = {(bytes(r[0]), r[1], r[2]) for r in t.read(v1).collect()}
+    after = {(bytes(r[0]), r[1], r[2]) for r in t.read().collect()}
+    assert len(after) == len(before) == 400
+    changed = after - before
+    assert changed and all(s == b"ST000000003" and d == dt.date(2000, 1, 4) for s, d, _ in changed)
+    nothing = t.update({"tempAvg": "tempAvg + 1"}, "date = DATE '1990-01-01'")
+    assert sorted(t.read(nothing).collect()) == sorted(t.read(nothing - 1).collect())
+    rolled = t.rollback(v1)
+    assert t.snapshot_paths(rolled) == t.snapshot_paths(v1)
