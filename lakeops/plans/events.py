@@ -275,6 +275,25 @@ def upsert_events_in_batches(
     return table.read()
 
 
+def hourly_revenue_by_currency(events: DataFrame) -> DataFrame:
+    """Hourly event counts and amounts per currency over the whole table.
+
+    The batch counterpart of the streaming hourly revenue, used to reconcile it:
+    once the stream has consumed a period, both give the same rows for it.
+    """
+    return (
+        events.groupBy(F.window("event_time", "1 hour"), "currency")
+        .agg(F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount_sum"))
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "currency",
+            "events",
+            "amount_sum",
+        )
+    )
+
+
 def enrich_events(events: DataFrame, profiles: DataFrame) -> DataFrame:
     facts = events.select("event_id", "user_id", "amount")
     return enrich_by_user(facts, profiles, ENRICH_FIELDS)
@@ -372,6 +391,10 @@ def run_revenue_by_country_segment(spark: SparkSession, base: str) -> DataFrame:
     return revenue_by_country_segment(_events(spark, base), _profiles(spark, base))
 
 
+def run_hourly_revenue_by_currency(spark: SparkSession, base: str) -> DataFrame:
+    return hourly_revenue_by_currency(_events(spark, base))
+
+
 def run_events_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Write the deduplicated events as a table and return it read back."""
     first = dedup_events(_events(spark, base))

@@ -133,3 +133,10 @@ SELECT e.event_id, e.user_id, e.event_time, e.amount,
             ORDER BY w.updated_at DESC, w.update_id DESC LIMIT 1), p.attrs['segment']) AS segment
 FROM e LEFT JOIN profiles p ON p.key = e.k
 """
+
+HOURLY_REVENUE_BY_CURRENCY_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end,
+       currency, count(*)::BIGINT AS events, sum(amount) AS amount_sum
+FROM app_events GROUP BY 1, 2, 3
+"""

@@ -50,3 +50,14 @@ SELECT key, field, value, updated_at AS valid_from,
        lead(updated_at) OVER (PARTITION BY key, field ORDER BY updated_at, update_id) AS valid_to
 FROM starts
 """
+
+PROFILE_CHANGES_SQL = f"""
+WITH after AS ({PROFILE_UPSERT_SQL}),
+a AS (SELECT x.key, f.field, f.value FROM after x,
+      LATERAL (SELECT unnest(map_keys(x.attrs)) AS field, unnest(map_values(x.attrs)) AS value) f),
+b AS (SELECT p.key, f.field, f.value FROM profiles p,
+      LATERAL (SELECT unnest(map_keys(p.attrs)) AS field, unnest(map_values(p.attrs)) AS value) f)
+SELECT a.key, a.field, b.value AS old_value, a.value AS new_value
+FROM a LEFT JOIN b ON a.key = b.key AND a.field = b.field
+WHERE b.key IS NULL OR b.value IS DISTINCT FROM a.value
+"""

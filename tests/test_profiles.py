@@ -9,6 +9,7 @@ CASES = [
     ("run_profile_flatten", "PROFILE_FLATTEN_SQL"),
     ("run_profile_field_coverage", "PROFILE_FIELD_COVERAGE_SQL"),
     ("run_profile_history", "PROFILE_HISTORY_SQL"),
+    ("run_profile_changes", "PROFILE_CHANGES_SQL"),
 ]
 
 
