@@ -27,6 +27,7 @@ All reads and writes go through Spark, so any Hadoop-compatible file system work
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from typing import Callable, Mapping, Sequence
 
@@ -50,6 +51,7 @@ HISTORY_SCHEMA = StructType(
         StructField("made_current_at", TimestampType(), False),
         StructField("path", StringType(), False),
         StructField("paths", ArrayType(StringType(), False), False),
+        StructField("schema", StringType(), True),
     ]
 )
 
@@ -68,6 +70,7 @@ class VersionedTable:
         self.location = location.rstrip("/")
         self.history_path = f"{self.location}/history"
         self.options = dict(options or {})
+        self._known: list | None = None
 
     def _reader(self):
         return self.spark.read.options(**self.options)
@@ -81,8 +84,11 @@ class VersionedTable:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
 
     def _entries(self) -> list:
-        # The history holds one row per commit: a small, bounded read.
-        return self.history().orderBy("snapshot_id").collect()
+        # The history holds one row per commit: a small read, kept after the first
+        # time (this object is the table's only writer while it is used).
+        if self._known is None:
+            self._known = self.history().orderBy("snapshot_id").collect()
+        return self._known
 
     def current_snapshot_id(self) -> int | None:
         """Id of the newest version: latest ``made_current_at``, ties to the larger id."""
@@ -117,7 +123,10 @@ class VersionedTable:
         Pass ``schema`` to read a version that may hold no data files (an empty
         partitioned write keeps no schema of its own).
         """
-        paths = self.snapshot_paths(snapshot_id)
+        entry = self._entry(snapshot_id)
+        paths = list(entry["paths"])
+        if schema is None and entry["schema"]:
+            schema = StructType.fromJson(json.loads(entry["schema"]))
         if schema is None:
             schema = self._reader().parquet(paths[0]).schema
         return self._reader().schema(schema).parquet(*paths)
@@ -133,6 +142,7 @@ class VersionedTable:
         append: bool = False,
         partition_by: Sequence[str] = (),
         keep: Sequence[str] | None = None,
+        keep_schema: str | None = None,
     ) -> int:
         """Write ``df`` (if any) to a new folder and publish a version made of the kept
         files or folders plus that folder."""
@@ -146,12 +156,16 @@ class VersionedTable:
             ]
         snapshot_id = (max(r["snapshot_id"] for r in entries) + 1) if entries else 1
         paths: list[str] = []
+        schema = None
         if append:
             if parent is None:
                 raise ValueError("cannot append to a table without versions")
             paths = self.snapshot_paths(parent)
         if keep is not None:
             paths = list(keep)
+            schema = keep_schema
+        if append:
+            schema = self._entry(parent)["schema"]
         path = ""
         if df is not None:
             path = f"{self.location}/data/v{snapshot_id}-{uuid.uuid4().hex[:12]}"
@@ -160,6 +174,7 @@ class VersionedTable:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
             paths.append(path)
+            schema = df.schema.json()
         if not paths:
             raise ValueError("a version needs at least one data location")
         made_current_at = dt.datetime.now(dt.timezone.utc)
@@ -169,10 +184,10 @@ class VersionedTable:
                 last = last.astimezone()
             if made_current_at <= last:
                 made_current_at = last + dt.timedelta(microseconds=1)
-        entry = self.spark.createDataFrame(
-            [(snapshot_id, parent, operation, made_current_at, path, paths)], HISTORY_SCHEMA
-        )
+        row = (snapshot_id, parent, operation, made_current_at, path, paths, schema)
+        entry = self.spark.createDataFrame([row], HISTORY_SCHEMA)
         entry.coalesce(1).write.mode("append").options(**self.options).parquet(self.history_path)
+        self._known = None
         return snapshot_id
 
     def create_or_replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
@@ -211,7 +226,7 @@ class VersionedTable:
         )
         kept = [f for f in files if f not in set(touched)]
         if not touched:
-            return self._commit(None, operation, keep=kept)
+            return self._commit(None, operation, keep=kept, keep_schema=current.schema.json())
         changed = transform(self._reader().schema(current.schema).parquet(*touched))
         return self._commit(changed.select(*current.columns), operation, keep=kept)
 
@@ -233,7 +248,8 @@ class VersionedTable:
 
     def rollback(self, snapshot_id: int) -> int:
         """Make version ``snapshot_id`` current again as a new commit (no data is copied)."""
-        return self._commit(None, "rollback", keep=self.snapshot_paths(snapshot_id))
+        target = self._entry(snapshot_id)
+        return self._commit(None, "rollback", keep=list(target["paths"]), keep_schema=target["schema"])
 
 
 def apply_update(df: DataFrame, assignments: Mapping[str, str], where: str) -> DataFrame:
