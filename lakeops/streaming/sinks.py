@@ -14,7 +14,6 @@ import uuid
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeops.operators.dedup import latest_per_key
@@ -56,7 +55,3 @@ def arrivals(spark: SparkSession, folder: str, schema: StructType, max_files: in
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
-
-
-def no_key_rows(df: DataFrame, key: str) -> DataFrame:
-    return df.where(F.col(key).isNull())

@@ -1,6 +1,3 @@
-import math
-from collections import Counter
-
 import pytest
 from pyspark.sql import functions as F
 
