@@ -150,3 +150,35 @@ def test_map_partitions_names_output(spark):
     out = map_partitions(df, double, "x long, y long")
     assert sorted(tuple(r) for r in out.collect()) == [(i, 2 * i) for i in range(5)]
     assert map_partitions(df.limit(0), double, "x long, y long").collect() == []
+
+
+@pytest.fixture(params=["true", "false"])
+def ansi(spark, request):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_jobs_agree_with_ansi_on_and_off(spark, ansi, tmp_path):
+    from lakeops.operators.versioned import VersionedTable
+    from lakeops.plans.profiles import profile_flatten
+    from lakeops.plans.tables import station_day_update
+    from lakeops.plans.weather import rain_days
+
+    weather = from_rows(spark, weather_rows(), WEATHER)
+    dates = ["2022-07-30", "2022-07-31", "2022-08-01", "2022-08-02"]
+    assert rain_days(weather, "ASM00094998", dates).first()[0] == 2
+    t = VersionedTable(spark, str(tmp_path / f"ansi-{ansi}"))
+    t.create_or_replace(weather)
+    t.update(*station_day_update("AYM00089606", "1997-07-27", 10))
+    after = t.read().where("CAST(station_id AS STRING) = 'AYM00089606'").select("tempAvg").collect()
+    assert sorted(r[0] for r in after) == [-820, -819, -815]
+    # made-up profiles with malformed ids and dates
+    profiles = spark.createDataFrame(
+        [("user:42", {"signup_date": "2020-02-30"}), ("user:x1", {"signup_date": "2021-01-05"}),
+         ("user:99999999999999999999", {}), ("user:010", {"signup_date": "2020-1-5"})],
+        "key string, attrs map<string,string>")
+    got = {r["key"]: (r["user_id"], r["signup_date"]) for r in profile_flatten(profiles).collect()}
+    assert got == {"user:42": (42, None), "user:x1": (None, dt.date(2021, 1, 5)),
+                   "user:99999999999999999999": (None, None), "user:010": (10, None)}
