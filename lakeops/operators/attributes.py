@@ -116,6 +116,7 @@ def attribute_periods(
     updates: DataFrame,
     fields: Sequence[str] | None = None,
     order_by: Sequence[str] = ("updated_at", "update_id"),
+    bucket_micros: int = MICROS_PER_HOUR,
 ) -> DataFrame:
     """Validity periods per key and field from a feed of field writes.
 
@@ -123,29 +124,43 @@ def attribute_periods(
     period when its value differs from the open period's value (or none is open); an
     equal value leaves the period running. A period ends where the next begins
     (``valid_to`` NULL for the last). Two differing writes at one instant give a
-    zero-length period, kept.
+    zero-length period, kept. Output: key, field, value, valid_from, valid_to.
 
-    The window runs over (key, field) partitions of the writes only; a hot key's
-    writes are spread over its fields. Output: key, field, value, valid_from, valid_to.
+    A hot key's writes are never ordered in one task: time is cut into buckets of
+    ``bucket_micros``; the value open at each bucket's start and the first period
+    start after it come from windows over per-bucket summaries (bounded by the number
+    of buckets), and the writes themselves are ordered within (key, field, bucket).
     """
     ts, tie = order_by
-    writes = _explode_fields(updates.select("key", "attrs", ts, tie)).where(
-        F.col("value").isNotNull()
+    writes = (
+        _explode_fields(updates.select("key", "attrs", ts, tie))
+        .where(F.col("value").isNotNull())
+        .withColumn("_b", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)))
     )
     if fields is not None:
         writes = writes.where(F.col("field").isin(list(fields)))
-    w = Window.partitionBy("key", "field").orderBy(ts, tie)
-    starts = (
-        writes.withColumn("_prev", F.lag("value").over(w))
-        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("value")))
+    cell = ["key", "field"]
+    buckets = writes.groupBy(*cell, "_b").agg(F.max_by("value", F.struct(ts, tie)).alias("_last"))
+    over_buckets = Window.partitionBy(*cell).orderBy("_b")
+    carried = buckets.select(*cell, "_b", F.lag("_last").over(over_buckets).alias("_carry"))
+    in_bucket = Window.partitionBy(*cell, "_b").orderBy(ts, tie)
+    marked = writes.join(carried, on=[*cell, "_b"]).withColumn(
+        "_prev", F.coalesce(F.lag("value").over(in_bucket), F.col("_carry"))
     )
-    w2 = Window.partitionBy("key", "field").orderBy(ts, tie)
-    return starts.select(
-        "key",
-        "field",
-        "value",
-        F.col(ts).alias("valid_from"),
-        F.lead(ts).over(w2).alias("valid_to"),
+    starts = marked.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("value")))
+    firsts = starts.groupBy(*cell, "_b").agg(F.min(F.struct(ts, tie)).alias("_first"))
+    next_first = firsts.select(
+        *cell, "_b", F.lead(F.col(f"_first.{ts}")).over(over_buckets).alias("_next_bucket_start")
+    )
+    return (
+        starts.join(next_first, on=[*cell, "_b"])
+        .select(
+            "key",
+            "field",
+            "value",
+            F.col(ts).alias("valid_from"),
+            F.coalesce(F.lead(ts).over(in_bucket), F.col("_next_bucket_start")).alias("valid_to"),
+        )
     )
 
 

@@ -39,3 +39,21 @@ def test_upsert_is_idempotent_and_keeps_fields(spark):
                     "user:17": {"country": "KZ", "segment": "premium"},
                     "user:5": {}, "user:9": {"lang": "de"}}
     assert {r["key"]: r["attrs"] for r in twice.collect()} == rows
+
+
+@pytest.mark.parametrize("bucket_micros", [1, 60_000_000, 366 * 86_400_000_000])
+def test_periods_do_not_depend_on_bucket_size(spark, odd, bucket_micros):
+    from lakeops.operators.attributes import attribute_periods
+    updates = spark.read.parquet(f"{odd}/profile_updates.parquet")
+    assert_same(attribute_periods(updates, bucket_micros=bucket_micros), duck(odd), profiles_sql.PROFILE_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("bucket_micros", [60_000_000, 366 * 86_400_000_000])
+def test_as_of_does_not_depend_on_bucket_size(spark, odd, bucket_micros):
+    from lakeops.operators.attributes import enrich_as_of
+    from lakeops.plans import events_sql
+    ev = spark.read.parquet(f"{odd}/app_events.parquet").select("event_id", "user_id", "event_time", "amount")
+    prof = spark.read.parquet(f"{odd}/profiles.parquet")
+    upd = spark.read.parquet(f"{odd}/profile_updates.parquet")
+    got = enrich_as_of(ev, prof, upd, ["country", "segment"], bucket_micros=bucket_micros)
+    assert_same(got, duck(odd), events_sql.ENRICH_EVENTS_AS_OF_SQL)
