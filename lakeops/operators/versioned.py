@@ -131,6 +131,24 @@ class VersionedTable:
             schema = self._reader().parquet(paths[0]).schema
         return self._reader().schema(schema).parquet(*paths)
 
+    def files(self, snapshot_id: int | None = None) -> list[str]:
+        """Data files of a version."""
+        return self.read(snapshot_id).inputFiles()
+
+    def read_differing(self, a: int, b: int) -> tuple[DataFrame, DataFrame]:
+        """Rows of the files only version ``a`` has and of those only ``b`` has.
+
+        Versions made by appends and copy-on-write changes share their untouched
+        files; shared files hold the same rows in both, so comparing the differing
+        files alone gives the same multiset difference as comparing the versions.
+        """
+        fa, fb = set(self.files(a)), set(self.files(b))
+        schema_a, schema_b = self.read(a).schema, self.read(b).schema
+        only_a, only_b = sorted(fa - fb), sorted(fb - fa)
+        rows_a = self._reader().schema(schema_a).parquet(*only_a) if only_a else self.spark.createDataFrame([], schema_a)
+        rows_b = self._reader().schema(schema_b).parquet(*only_b) if only_b else self.spark.createDataFrame([], schema_b)
+        return rows_a, rows_b
+
     def exists(self) -> bool:
         return bool(self._entries())
 

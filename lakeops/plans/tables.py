@@ -151,6 +151,14 @@ def run_correction_outcome_by_requester(spark: SparkSession, base: str) -> DataF
     return outcome_by_requester(_readings(spark, base), read_table(spark, base, "corrections"))
 
 
+def diff_versions(table: VersionedTable, a: int, b: int | None = None) -> DataFrame:
+    """Rows changed between versions ``a`` and ``b`` (default: current), reading only
+    the files that differ between them."""
+    b = table.current_snapshot_id() if b is None else b
+    rows_a, rows_b = table.read_differing(a, b)
+    return version_diff(rows_a, rows_b)
+
+
 def run_version_diff(spark: SparkSession, base: str) -> DataFrame:
     table, first, _ = _corrected(spark, base)
-    return version_diff(table.read(snapshot_id=first), table.read())
+    return diff_versions(table, first)

@@ -106,3 +106,18 @@ def test_update_rewrites_only_touched_files(spark, tmp_path):
     assert sorted(t.read(nothing).collect()) == sorted(t.read(nothing - 1).collect())
     rolled = t.rollback(v1)
     assert t.snapshot_paths(rolled) == t.snapshot_paths(v1)
+
+
+def test_diff_of_differing_files_equals_full_diff(spark, odd, tmp_path):
+    from lakeops.plans.corrections import merge_corrections, version_diff
+    t = VersionedTable(spark, str(tmp_path / "d"))
+    v1 = t.create_or_replace(spark.read.parquet(f"{odd}/readings.parquet").repartition(8))
+    merge_corrections(t, spark.read.parquet(f"{odd}/corrections.parquet"), str(tmp_path / "rej"))
+    full = spark_rows_of(version_diff(t.read(v1), t.read()))
+    assert full and spark_rows_of(tables.diff_versions(t, v1)) == full
+    assert spark_rows_of(tables.diff_versions(t, v1, v1)) == {}
+
+
+def spark_rows_of(df):
+    from tests.oracle import spark_rows
+    return dict(spark_rows(df))
