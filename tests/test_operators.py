@@ -182,3 +182,20 @@ def test_jobs_agree_with_ansi_on_and_off(spark, ansi, tmp_path):
     got = {r["key"]: (r["user_id"], r["signup_date"]) for r in profile_flatten(profiles).collect()}
     assert got == {"user:42": (42, None), "user:x1": (None, dt.date(2021, 1, 5)),
                    "user:99999999999999999999": (None, None), "user:010": (10, None)}
+
+
+def test_lookup_join_splits_a_hot_key_and_keeps_every_row(spark):
+    from lakeops.operators.joins import hot_keys, lookup_join
+    # made-up facts: key 0 holds a third of the rows, NULL keys a tenth
+    facts = spark.range(30_000).select(
+        F.col("id").alias("fact_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(0)).when(F.col("id") % 10 == 1, F.lit(None))
+        .otherwise(F.col("id") % 997).alias("k"),
+    )
+    dim = spark.range(0, 997, 2).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    assert 0 in hot_keys(facts, "k", share=0.05, sample_fraction=0.2)
+    split = lookup_join(facts, dim, "k", max_broadcast_rows=0, hot_share=0.05, sample_fraction=0.2)
+    broadcast = lookup_join(facts, dim, "k")
+    assert split.count() == facts.count() == broadcast.count()
+    assert sorted(split.collect()) == sorted(broadcast.collect())
+    assert split.where("k = 0 and v = 0").count() == facts.where("k = 0").count() > 10_000
