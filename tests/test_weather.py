@@ -67,3 +67,38 @@ def test_land_dataset_replaces_and_keeps_schema_when_empty(spark, odd, tmp_path)
     assert again.count() == src.count()
     empty = land_dataset(src.limit(0), target, partition_by=["weatherType"])
     assert empty.count() == 0 and empty.schema == src.schema
+
+
+def test_schema_listing_names_stored_types(spark, odd):
+    rows = [tuple(r) for r in weather.run_schema_listing(spark, odd).orderBy("position").collect()]
+    assert rows[0] == (1, "station_id", "binary", True)
+    assert rows[2] == (3, "tempAvg", "int", True)
+    assert rows[12] == (13, "location", "struct<latitude:double,longitude:double>", True)
+    assert rows[13][2] == "float" and rows[15] == (16, "loaded_at", "timestamp", True)
+    assert len(rows) == 16
+    empty = weather.schema_listing(spark.read.parquet(f"{odd}/readings.parquet").limit(0))
+    assert [tuple(r) for r in empty.orderBy("position").collect()] == rows
+
+
+def test_sample_row_is_an_input_row(spark, odd):
+    sample = weather.run_sample_row(spark, odd)
+    src = spark.read.parquet(f"{odd}/readings.parquet")
+    assert sample.count() == 1 and sample.columns == src.columns
+    assert sample.exceptAll(src).count() == 0
+    assert weather.sample_row(src.limit(0)).collect() == []
+
+
+def test_sample_size_within_bounds_and_reproducible(spark, odd):
+    import math
+    n = spark.read.parquet(f"{odd}/readings.parquet").count()
+    a = weather.run_readings_sample(spark, odd)
+    k = a.count()
+    f = 0.01
+    assert abs(k - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 1
+    from tests.oracle import spark_rows
+    assert spark_rows(a) == spark_rows(weather.run_readings_sample(spark, odd))
+
+
+def test_dedup_keeps_latest_revision_per_station_day(spark, odd):
+    df = weather.run_readings_dedup(spark, odd)
+    assert_same(df.select("station_id", "date", "loaded_at"), duck(odd), weather_sql.READINGS_DEDUP_KEYS_SQL)
