@@ -1,4 +1,4 @@
-"""``spark-submit`` entry points of the original jobs.
+"""``spark-submit`` entry points of the core jobs.
 
 Each script takes its paths and parameters as arguments; object-store
 credentials come from the environment of the submitting process

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the event jobs return.
+"""Check SQL (DuckDB dialect) stating what the event jobs return.
 
 Dates are taken in UTC (``timezone('UTC', ts)``). Tests run these over views named
 after the tables and compare them with the jobs as multisets.

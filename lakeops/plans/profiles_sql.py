@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the attribute-store jobs return."""
+"""Check SQL (DuckDB dialect) stating what the attribute-store jobs return."""
 
 PROFILE_UPSERT_SQL = """
 WITH w AS (SELECT u.key, f.field, f.value, u.updated_at, u.update_id

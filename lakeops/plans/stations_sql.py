@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) stating what the station jobs return.
+"""Check SQL (DuckDB dialect) stating what the station jobs return.
 
-The neighbour queries compare all pairs, which is fine for a reference over test
+The neighbour queries compare all pairs, which is fine for a check over test
 data; the jobs themselves never do.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the versioned-table and correction
+"""Check SQL (DuckDB dialect) stating what the versioned-table and correction
 jobs return."""
 
 _CORRECTABLE = ("tempAvg", "tempMax", "tempMin", "precipitation", "snowfall", "snowDepth")

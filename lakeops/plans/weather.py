@@ -33,7 +33,7 @@ from lakeops.operators.runs import day_number, runs
 from lakeops.session import fresh_location
 from lakeops.sources.parquet import land_dataset, read_table
 
-# Parameters of the original jobs: the rain-days station and dates, the extreme-cold
+# Standard parameters of the core jobs: the rain-days station and dates, the extreme-cold
 # limit in tenths of a degree, and the station-day corrected by +1.0 degree.
 RAIN_STATION = "ASM00094998"
 RAIN_DATES = ("2022-07-30", "2022-07-31", "2022-08-01", "2022-08-02")
@@ -66,7 +66,7 @@ def station_days(readings: DataFrame, **aggs) -> DataFrame:
     )
 
 
-# -- the original jobs ----------------------------------------------------------------
+# -- the core jobs --------------------------------------------------------------------
 def extreme_cold(readings: DataFrame, limit: int = EXTREME_COLD_LIMIT) -> DataFrame:
     """Readings at or below ``limit`` (tenths of a degree): station_id, date, tempAvg."""
     return readings.select("station_id", "date", "tempAvg").where(F.col("tempAvg") <= limit)

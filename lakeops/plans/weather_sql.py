@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the weather jobs return.
+"""Check SQL (DuckDB dialect) stating what the weather jobs return.
 
 Each constant computes the same rows as the job of the same name, over views named
 after the tables. Tests run both and compare them as multisets.

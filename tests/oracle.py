@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB reference SQL as multisets."""
+"""Compare Spark results with DuckDB check SQL as multisets."""
 
 from __future__ import annotations
 

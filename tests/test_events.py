@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES)
-def test_matches_reference_sql(spark, odd, fn, sql):
+def test_matches_check_sql(spark, odd, fn, sql):
     df = getattr(events, fn)(spark, odd)
     assert_same(df, duck(odd), getattr(events_sql, sql))
 

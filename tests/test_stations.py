@@ -13,7 +13,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.1"])
 @pytest.mark.parametrize("fn,sql", CASES)
-def test_matches_reference_sql(spark, fn, sql, folder):
+def test_matches_check_sql(spark, fn, sql, folder):
     base = sf_dir_path(folder)
     df = getattr(stations, fn)(spark, base)
     assert_same(df, duck(base), getattr(stations_sql, sql))
