@@ -42,6 +42,7 @@ def test_current_snapshot_is_last_history_entry(spark, odd):
 
 def make_table(spark, tmp_path):
     t = VersionedTable(spark, str(tmp_path / "t"))
+    # made-up cold readings around the limit, with a repeated row and NULLs
     df = spark.createDataFrame(
         [(bytearray(b"AYM00089606"), dt.date(1997, 7, 27), -825),
          (bytearray(b"AYM00089606"), dt.date(1997, 7, 27), -825),
