@@ -136,11 +136,15 @@ def links_within(
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "station_id") -> DataFrame:
-    """Label every vertex with the smallest id in its component (min-label propagation).
-
-    Each round sends every vertex's label across its edges and keeps the minimum; it
-    stops when no label changes. Rounds are checkpointed, so lineage stays short and
-    a lost executor only repeats the current round.
+    """Label every vertex with the smallest id in its component.
+
+    Each round sends every vertex's label across its edges and keeps the minimum,
+    then jumps each label to its label's label (labels are always ids of the same
+    component, so this only shortens chains); it stops when a round changes no
+    label, at which point every component carries its smallest id. Jumping makes
+    long chains converge in a logarithmic number of rounds instead of their length.
+    Rounds are checkpointed, so lineage stays short and a lost executor only repeats
+    the current round.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -148,7 +152,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "s
     labels = vertices.select(F.col(id_col).alias("v"), F.col(id_col).alias("label")).checkpoint()
     while True:
         sent = both.join(labels, both["src"] == labels["v"]).select(F.col("dst").alias("v"), "label")
-        new = labels.unionByName(sent).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
+        hooked = labels.unionByName(sent).groupBy("v").agg(F.min("label").alias("label"))
+        parent = hooked.select(F.col("v").alias("label"), F.col("label").alias("_up"))
+        new = (
+            hooked.join(parent, on="label", how="left")
+            .select("v", F.least("label", F.coalesce("_up", "label")).alias("label"))
+            .checkpoint()
+        )
         changed = new.join(labels.withColumnRenamed("label", "_old"), on="v").where(
             F.col("label") < F.col("_old")
         )

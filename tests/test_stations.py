@@ -29,3 +29,16 @@ def test_neighbours_on_made_up_points(spark):
     assert got["C"][0] == "A" and got["D"][0] == "E"
     comps = {r[0]: (r[1], r[2]) for r in stations.station_neighbour_components(pts).collect()}
     assert comps["C"] == ("A", 3) and comps["E"] == ("D", 2)
+
+
+def test_components_of_a_long_chain(spark):
+    from lakeops.operators.spatial import connected_components
+    # made-up chain 0-1-2-...-199 plus an isolated vertex and a separate pair
+    n = 200
+    ids = [f"S{i:04d}" for i in range(n)] + ["T0000", "U0000", "U0001"]
+    vertices = spark.createDataFrame([(i,) for i in ids], "station_id string")
+    edges = spark.createDataFrame(
+        [(f"S{i + 1:04d}", f"S{i:04d}") for i in range(n - 1)] + [("U0001", "U0000")], "src string, dst string")
+    got = {r[0]: r[1] for r in connected_components(vertices, edges).collect()}
+    assert all(got[f"S{i:04d}"] == "S0000" for i in range(n))
+    assert got["T0000"] == "T0000" and got["U0001"] == "U0000"
