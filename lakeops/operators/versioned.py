@@ -19,8 +19,8 @@ Updates and merges are copy-on-write at file level: only files holding rows that
 may change are rewritten, and the new version lists the untouched files with the
 rewritten ones. A rollback publishes the old version's files again without copying.
 
-Limits: one writer at a time per table; a version lists its files in its history
-entry (no separate manifest files).
+Limits: one writer at a time per table; a version lists its files in its own
+history entry (no separate manifest files), read only when that version is used.
 All reads and writes go through Spark, so any Hadoop-compatible file system works.
 """
 
@@ -71,6 +71,7 @@ class VersionedTable:
         self.history_path = f"{self.location}/history"
         self.options = dict(options or {})
         self._known: list | None = None
+        self._paths: dict[int, list[str]] = {}
 
     def _reader(self):
         return self.spark.read.options(**self.options)
@@ -84,10 +85,15 @@ class VersionedTable:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
 
     def _entries(self) -> list:
-        # The history holds one row per commit: a small read, kept after the first
-        # time (this object is the table's only writer while it is used).
+        # One small row per commit (file lists are fetched per version, on demand),
+        # kept after the first read: this object is the table's only writer.
         if self._known is None:
-            self._known = self.history().orderBy("snapshot_id").collect()
+            self._known = (
+                self.history()
+                .select("snapshot_id", "parent_id", "operation", "made_current_at", "path", "schema")
+                .orderBy("snapshot_id")
+                .collect()
+            )
         return self._known
 
     def current_snapshot_id(self) -> int | None:
@@ -114,8 +120,12 @@ class VersionedTable:
         )
 
     def snapshot_paths(self, snapshot_id: int | None = None) -> list[str]:
-        """Data folders making up the current version or version ``snapshot_id``."""
-        return list(self._entry(snapshot_id)["paths"])
+        """Data files and folders making up the current version or version ``snapshot_id``."""
+        sid = self._entry(snapshot_id)["snapshot_id"]
+        if sid not in self._paths:
+            row = self.history().where(F.col("snapshot_id") == sid).select("paths").first()
+            self._paths[sid] = list(row["paths"])
+        return list(self._paths[sid])
 
     def read(self, snapshot_id: int | None = None, schema=None) -> DataFrame:
         """The current version, or the version with ``snapshot_id`` (error if unknown).
@@ -124,7 +134,7 @@ class VersionedTable:
         partitioned write keeps no schema of its own).
         """
         entry = self._entry(snapshot_id)
-        paths = list(entry["paths"])
+        paths = self.snapshot_paths(entry["snapshot_id"])
         if schema is None and entry["schema"]:
             schema = StructType.fromJson(json.loads(entry["schema"]))
         if schema is None:
@@ -206,6 +216,7 @@ class VersionedTable:
         entry = self.spark.createDataFrame([row], HISTORY_SCHEMA)
         entry.coalesce(1).write.mode("append").options(**self.options).parquet(self.history_path)
         self._known = None
+        self._paths[snapshot_id] = list(paths)
         return snapshot_id
 
     def create_or_replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
@@ -267,7 +278,8 @@ class VersionedTable:
     def rollback(self, snapshot_id: int) -> int:
         """Make version ``snapshot_id`` current again as a new commit (no data is copied)."""
         target = self._entry(snapshot_id)
-        return self._commit(None, "rollback", keep=list(target["paths"]), keep_schema=target["schema"])
+        paths = self.snapshot_paths(target["snapshot_id"])
+        return self._commit(None, "rollback", keep=paths, keep_schema=target["schema"])
 
 
 def apply_update(df: DataFrame, assignments: Mapping[str, str], where: str) -> DataFrame:
