@@ -34,22 +34,28 @@ def hot_keys(
     share: float = DEFAULT_HOT_SHARE,
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
     seed: int = 17,
-) -> list:
-    """Keys that hold at least ``share`` of a Bernoulli sample of ``facts``.
+) -> DataFrame:
+    """Keys that hold at least ``share`` of a Bernoulli sample of ``facts``, as a
+    one-column table.
 
-    At most ``1 / share`` keys can qualify, so the list brought to the driver is
-    bounded whatever the data size. The sample only steers the plan; results never
-    depend on it.
+    At most ``1 / share`` keys can qualify, so the table is bounded whatever the
+    data size (it is computed once and kept). The sample only steers the plan;
+    results never depend on it. Works for keys of any type, structs included.
     """
     sample = facts.select(key).where(F.col(key).isNotNull())
     if sample_fraction < 1.0:
         sample = sample.sample(withReplacement=False, fraction=sample_fraction, seed=seed)
     counts = sample.groupBy(key).count().cache()
     total = counts.agg(F.sum("count")).first()[0] or 0
-    hot = counts.where(F.col("count") >= F.lit(total * share)).select(key)
-    found = [r[key] for r in hot.limit(int(1 / share) + 1).collect()] if total else []
+    hot = (
+        counts.where(F.col("count") >= F.lit(total * share))
+        .select(key)
+        .limit(int(1 / share) + 1)
+        .cache()
+    )
+    hot.count()
     counts.unpersist()
-    return found
+    return hot
 
 
 def lookup_join(
@@ -80,14 +86,16 @@ def lookup_join(
         return joined.select(*out_cols).unionByName(unkeyed.select(*out_cols))
 
     hot = hot_keys(facts, key, hot_share, sample_fraction)
-    if not hot:
+    if hot.isEmpty():
         joined = keyed.join(dim, on=key, how="left")
         return joined.select(*out_cols).unionByName(unkeyed.select(*out_cols))
 
-    is_hot = F.col(key).isin(hot)
-    hot_dim = dim.where(is_hot)
-    hot_part = keyed.where(is_hot).join(F.broadcast(hot_dim), on=key, how="left")
-    cold_part = keyed.where(~is_hot).join(dim.where(~is_hot), on=key, how="left")
+    hot = F.broadcast(hot)
+    hot_dim = dim.join(hot, on=key, how="left_semi")
+    hot_part = keyed.join(hot, on=key, how="left_semi").join(F.broadcast(hot_dim), on=key, how="left")
+    cold_part = keyed.join(hot, on=key, how="left_anti").join(
+        dim.join(hot, on=key, how="left_anti"), on=key, how="left"
+    )
     return (
         hot_part.select(*out_cols)
         .unionByName(cold_part.select(*out_cols))

@@ -193,9 +193,19 @@ def test_lookup_join_splits_a_hot_key_and_keeps_every_row(spark):
         .otherwise(F.col("id") % 997).alias("k"),
     )
     dim = spark.range(0, 997, 2).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-    assert 0 in hot_keys(facts, "k", share=0.05, sample_fraction=0.2)
+    assert 0 in [r["k"] for r in hot_keys(facts, "k", share=0.05, sample_fraction=0.2).collect()]
     split = lookup_join(facts, dim, "k", max_broadcast_rows=0, hot_share=0.05, sample_fraction=0.2)
     broadcast = lookup_join(facts, dim, "k")
     assert split.count() == facts.count() == broadcast.count()
     assert sorted(split.collect()) == sorted(broadcast.collect())
     assert split.where("k = 0 and v = 0").count() == facts.where("k = 0").count() > 10_000
+
+
+def test_lookup_join_split_works_for_struct_keys(spark):
+    from lakeops.operators.joins import lookup_join
+    facts = spark.range(3000).select(F.struct((F.col("id") % 3).alias("a"), F.lit("x").alias("b")).alias("k"), "id")
+    dim = spark.range(2).select(F.struct(F.col("id").alias("a"), F.lit("x").alias("b")).alias("k"),
+                                (F.col("id") * 10).alias("v"))
+    out = lookup_join(facts, dim, "k", max_broadcast_rows=0, sample_fraction=1.0)
+    counts = {r["v"]: r["count"] for r in out.groupBy("v").count().collect()}
+    assert counts == {0: 1000, 10: 1000, None: 1000}
