@@ -25,6 +25,7 @@ from lakeops.plans.weather import (
     SPAN_END,
     SPAN_START,
     extreme_cold,
+    readings_dedup,
 )
 from lakeops.session import fresh_location
 from lakeops.sources.parquet import read_table
@@ -162,3 +163,19 @@ def diff_versions(table: VersionedTable, a: int, b: int | None = None) -> DataFr
 def run_version_diff(spark: SparkSession, base: str) -> DataFrame:
     table, first, _ = _corrected(spark, base)
     return diff_versions(table, first)
+
+
+def current_corrected_readings(table: VersionedTable, readings: DataFrame, corrections: DataFrame, rejected_path: str) -> DataFrame:
+    """The cleaned readings table: the latest revision of every station-day as one
+    version, then the correction requests merged into it as the next."""
+    table.create_or_replace(readings_dedup(readings))
+    merge_corrections(table, corrections, rejected_path)
+    return table.read()
+
+
+def run_readings_current_corrected(spark: SparkSession, base: str) -> DataFrame:
+    root = fresh_location(spark, "readings-current-corrected")
+    return current_corrected_readings(
+        VersionedTable(spark, f"{root}/table"), _readings(spark, base),
+        read_table(spark, base, "corrections"), f"{root}/rejected",
+    )

@@ -122,3 +122,16 @@ def test_diff_of_differing_files_equals_full_diff(spark, odd, tmp_path):
 def spark_rows_of(df):
     from tests.oracle import spark_rows
     return dict(spark_rows(df))
+
+
+def test_current_corrected_keeps_one_row_per_station_day(spark, odd):
+    from lakeops.plans import weather_sql
+    df = tables.run_readings_current_corrected(spark, odd)
+    assert_same(df.select("station_id", "date", "loaded_at"), duck(odd), weather_sql.READINGS_DEDUP_KEYS_SQL)
+    current = spark.read.parquet(f"{odd}/readings.parquet")
+    from lakeops.plans.weather import readings_dedup
+    base = readings_dedup(current)
+    fixed = ["station_id", "date", "percentDailySun", "averageWindSpeed", "maxWindSpeed", "weatherType",
+             "name", "loaded_at"]
+    assert df.select(*fixed).exceptAll(base.select(*fixed)).count() == 0
+    assert df.exceptAll(base).count() > 0
