@@ -24,7 +24,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeops.operators.joins import lookup_join
 from lakeops.operators.runs import day_number
 from lakeops.operators.spatial import nearest_neighbours
 from lakeops.plans.weather import keyed_readings, station_days
@@ -35,6 +34,12 @@ TRAIN_END = dt.date(2019, 12, 31)
 EVAL_START = dt.date(2020, 1, 1)
 NEIGHBOUR_KM = 100.0
 
+# Prior for the station's running wet-day share: as if it had seen PRIOR_DAYS days
+# with a PRIOR_SHARE share of wet ones before its first reading.
+PRIOR_SHARE = 0.3
+PRIOR_DAYS = 10.0
+REG_PARAM = 0.05
+
 RAIN_FEATURES = (
     "station_logit", "rain_today", "reported_today", "precip_today", "wet_share_7d",
     "reported_7d", "wet_share_30d", "month_sin", "month_cos", "temp_today", "temp_range", "temp_reported",
@@ -49,7 +54,10 @@ def _logit(p):
 def rain_examples(readings: DataFrame) -> DataFrame:
     """Station-day examples with features from days up to d and the label of d+1.
 
-    Columns: station, date, label (NULL when d+1 has no value), and the raw features.
+    Every feature is a function of the station's readings dated d or earlier: today's
+    values, 7- and 30-day wet shares, the season, and the station's running wet-day
+    share since its first reading (smoothed towards a fixed prior).
+    Columns: station, date, label (NULL when d+1 has no value), and the features.
     """
     days = station_days(
         readings,
@@ -60,6 +68,7 @@ def rain_examples(readings: DataFrame) -> DataFrame:
     ).withColumn("_day", day_number("date"))
     wet = F.when(F.col("precip").isNotNull(), (F.col("precip") > 0).cast("double"))
     by_day = Window.partitionBy("station").orderBy("_day")
+    so_far = by_day.rangeBetween(Window.unboundedPreceding, 0)
     last7 = by_day.rangeBetween(-6, 0)
     last30 = by_day.rangeBetween(-29, 0)
     nxt = Window.partitionBy("station").orderBy("_day").rangeBetween(1, 1)
@@ -68,6 +77,10 @@ def rain_examples(readings: DataFrame) -> DataFrame:
         "station",
         "date",
         F.when(F.max("precip").over(nxt).isNotNull(), (F.max("precip").over(nxt) > 0).cast("double")).alias("label"),
+        _logit(
+            (F.coalesce(F.sum(wet).over(so_far), F.lit(0.0)) + PRIOR_SHARE * PRIOR_DAYS)
+            / (F.count(wet).over(so_far) + PRIOR_DAYS)
+        ).alias("station_logit"),
         F.coalesce(wet, F.lit(0.0)).alias("rain_today"),
         F.col("precip").isNotNull().cast("double").alias("reported_today"),
         F.log1p(F.greatest(F.coalesce(F.col("precip"), F.lit(0)), F.lit(0)).cast("double")).alias("precip_today"),
@@ -82,21 +95,10 @@ def rain_examples(readings: DataFrame) -> DataFrame:
     )
 
 
-def _with_station_share(examples: DataFrame) -> DataFrame:
-    """Add each station's training-period rainy share (overall share when unknown)."""
-    train = examples.where(F.col("label").isNotNull() & (F.col("date") <= TRAIN_END))
-    overall = train.agg(F.avg("label")).scalar()
-    shares = train.groupBy("station").agg(F.avg("label").alias("_share"))
-    joined = lookup_join(examples, shares, "station")
-    return joined.withColumn(
-        "station_logit", _logit(F.coalesce(F.col("_share"), F.lit(overall).cast("double")))
-    )
-
-
 def train_rain_model(examples: DataFrame) -> PipelineModel:
     train = examples.where(F.col("label").isNotNull() & (F.col("date") <= TRAIN_END))
     assembler = VectorAssembler(inputCols=list(RAIN_FEATURES), outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=REG_PARAM)
     return Pipeline(stages=[assembler, lr]).fit(train)
 
 
@@ -113,7 +115,7 @@ def score_rain(model: PipelineModel, examples: DataFrame) -> DataFrame:
 def rain_next_day(readings: DataFrame, model_path: str, scores_path: str) -> DataFrame:
     """Train on days up to 2019, save the model, score 2020 onwards and write the
     scores (both locations must be new)."""
-    examples = _with_station_share(rain_examples(readings)).checkpoint()
+    examples = rain_examples(readings).checkpoint()
     model = train_rain_model(examples)
     model.write().save(model_path)
     score_rain(model, examples).write.parquet(scores_path)
