@@ -115,11 +115,21 @@ def score_rain(model: PipelineModel, examples: DataFrame) -> DataFrame:
 def rain_next_day(readings: DataFrame, model_path: str, scores_path: str) -> DataFrame:
     """Train on days up to 2019, save the model, score 2020 onwards and write the
     scores (both locations must be new)."""
+    spark = readings.sparkSession
     examples = rain_examples(readings).checkpoint()
-    model = train_rain_model(examples)
-    model.write().save(model_path)
-    score_rain(model, examples).write.parquet(scores_path)
-    return readings.sparkSession.read.parquet(scores_path)
+    train = examples.where(F.col("label").isNotNull() & (F.col("date") <= TRAIN_END))
+    if train.isEmpty():
+        # nothing to learn from: no model, and no scores
+        spark.createDataFrame([], SCORES_SCHEMA).write.parquet(scores_path)
+    else:
+        model = train_rain_model(examples)
+        model.write().save(model_path)
+        score_rain(model, examples).write.parquet(scores_path)
+    return spark.read.schema(SCORES_SCHEMA).parquet(scores_path)
+
+
+SCORES_SCHEMA = "station_id string, date date, p_rain double"
+CLUSTERS_SCHEMA = "station_id string, cluster int, months_reported int"
 
 
 def station_climate_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
@@ -141,12 +151,14 @@ def station_climate_clusters(readings: DataFrame, k: int = 4, seed: int = 7) ->
         *[F.coalesce(F.col(c), F.col("p_all"), F.lit(0.0)).alias(c) for c in p_cols],
         sum(F.col(c).isNotNull().cast("int") for c in t_cols).alias("months_reported"),
     )
+    if filled.isEmpty():
+        return readings.sparkSession.createDataFrame([], CLUSTERS_SCHEMA)
     assembler = VectorAssembler(inputCols=t_cols + p_cols, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(filled)
     return model.transform(filled).select(
-        F.col("station").alias("station_id"), F.col("cluster").cast("int"), "months_reported"
+        F.col("station").alias("station_id"), F.col("cluster").cast("int"), F.col("months_reported").cast("int")
     )
 
 

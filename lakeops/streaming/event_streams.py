@@ -22,7 +22,7 @@ from lakeops.functions.expressions import attribute, entity_key, utc_date
 from lakeops.operators.dedup import earliest_per_key
 from lakeops.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from lakeops.sources.schemas import APP_EVENTS_SCHEMA
-from lakeops.streaming.sinks import arrivals, attempt_folder, changelog_writer, latest_state, start
+from lakeops.streaming.sinks import arrivals, attempt_folder, changelog_writer, latest_state, read_sink, start
 
 ENRICH_FIELDS = ("country", "segment")
 REDELIVERY_WINDOW = dt.timedelta(days=3)
@@ -121,7 +121,10 @@ def read_deduped(spark: SparkSession, sink_dir: str) -> DataFrame:
     except AnalysisException:
         return spark.createDataFrame([], APP_EVENTS_SCHEMA)
     chosen = committed.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    rows = spark.read.schema(full).option("basePath", sink_dir).parquet(f"{sink_dir.rstrip('/')}/batch_id=*")
+    try:
+        rows = spark.read.schema(full).option("basePath", sink_dir).parquet(f"{sink_dir.rstrip('/')}/batch_id=*")
+    except AnalysisException:
+        return spark.createDataFrame([], APP_EVENTS_SCHEMA)
     return rows.join(chosen, on=["batch_id", "attempt"], how="left_semi").select(*APP_EVENTS_SCHEMA.fieldNames())
 
 
@@ -192,5 +195,21 @@ def hourly_revenue(
     return start(writer, trigger)
 
 
+ENRICHED_SCHEMA = StructType(
+    [
+        StructField("event_id", LongType()),
+        StructField("user_id", LongType()),
+        StructField("amount", DoubleType()),
+        StructField("country", StringType()),
+        StructField("segment", StringType()),
+    ]
+)
+
+
+def read_enriched(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Every enriched event the stream has committed."""
+    return read_sink(spark, sink_dir, ENRICHED_SCHEMA)
+
+
 def current_hourly_revenue(spark: SparkSession, changelog_dir: str) -> DataFrame:
     return latest_state(spark, changelog_dir, WINDOW_REVENUE_SCHEMA, ["window_start", "currency"])

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from typing import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,10 +35,21 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
 def latest_state(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """Current result from a changelog: per key, a row of the newest batch."""
     full = StructType(list(schema.fields)).add("batch_id", "long").add("attempt", "string")
-    log = spark.read.schema(full).option("basePath", path).parquet(path)
+    try:
+        log = spark.read.schema(full).option("basePath", path).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     return latest_per_key(log.drop("attempt"), list(keys), ["batch_id"]).drop("batch_id")
 
 
+def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows a file sink has committed (none when it has not committed yet)."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query to finish and surface its error, if any."""
     query.awaitTermination()

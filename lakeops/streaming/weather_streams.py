@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lakeops.functions.expressions import station_text
 from lakeops.sources.schemas import READINGS_SCHEMA
-from lakeops.streaming.sinks import arrivals, changelog_writer, latest_state, start
+from lakeops.streaming.sinks import arrivals, changelog_writer, latest_state, read_sink, start
 
 RAIN_COUNT_SCHEMA = StructType(
     [StructField("station_id", StringType()), StructField("rainy_rows", LongType())]
@@ -69,3 +69,8 @@ def running_rain_counts(
 
 def current_rain_counts(spark: SparkSession, changelog_dir: str) -> DataFrame:
     return latest_state(spark, changelog_dir, RAIN_COUNT_SCHEMA, ["station_id"])
+
+
+def read_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The landed lake table: every committed row."""
+    return read_sink(spark, lake_dir, READINGS_SCHEMA)
