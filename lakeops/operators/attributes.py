@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from lakeops.functions.expressions import MICROS_PER_HOUR, attribute, entity_key
-from lakeops.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
+from lakeops.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, hot_keys, lookup_join
 
 ATTRS_TYPE = MapType(StringType(), StringType())
 STORE_SCHEMA = StructType(
@@ -173,6 +173,8 @@ def enrich_as_of(
     fact_key: Column | None = None,
     order_by: Sequence[str] = ("updated_at", "update_id"),
     bucket_micros: int = MICROS_PER_HOUR,
+    salts: int = 16,
+    hot_share: float = 0.01,
 ) -> DataFrame:
     """Point-in-time enrichment: each fact gets the values its key had at ``fact_time``.
 
@@ -186,6 +188,9 @@ def enrich_as_of(
     per-bucket summaries of a (key, field), whose number is bounded by the number of
     buckets. (3) Within a (key, bucket) the facts and that bucket's writes are ordered
     by time and each fact takes the latest write so far, else the carried-in value.
+    A (key, bucket) holding at least ``hot_share`` of a sample of the facts is split
+    over ``salts`` tasks by a hash of the fact, each task receiving a copy of that
+    bucket's writes, so even one hot hour of one key is spread out.
     """
     ts, tie = order_by
     key_col = fact_key if fact_key is not None else entity_key("user:", "user_id")
@@ -240,8 +245,30 @@ def enrich_as_of(
         F.col(ts).alias("_t"), F.col(tie).alias("_tie"), F.lit(0).alias("_kind"),
         *[F.when(F.col("field") == f, F.col("value")).alias(f"_w_{f}") for f in fields],
     )
+    groups = fact_rows.select(F.struct("_key", "_bucket").alias("_g"))
+    hot = F.broadcast(hot_keys(groups, "_g", share=hot_share).withColumn("_hot", F.lit(True)))
+    fact_rows = (
+        fact_rows.withColumn("_g", F.struct("_key", "_bucket"))
+        .join(hot, on="_g", how="left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_hot"), F.pmod(F.xxhash64("_fact", "_t"), F.lit(salts))).otherwise(F.lit(0)),
+        )
+        .drop("_g", "_hot")
+    )
+    write_rows = (
+        write_rows.withColumn("_g", F.struct("_key", "_bucket"))
+        .join(hot, on="_g", how="left")
+        .withColumn(
+            "_salt",
+            F.explode(
+                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+            ),
+        )
+        .drop("_g", "_hot")
+    )
     within_bucket = (
-        Window.partitionBy("_key", "_bucket")
+        Window.partitionBy("_key", "_bucket", "_salt")
         .orderBy("_t", "_kind", "_tie")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

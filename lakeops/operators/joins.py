@@ -42,6 +42,8 @@ def hot_keys(
     data size (it is computed once and kept). The sample only steers the plan;
     results never depend on it. Works for keys of any type, structs included.
     """
+    if not 0 < share <= 1:
+        raise ValueError("share must be in (0, 1]")
     sample = facts.select(key).where(F.col(key).isNotNull())
     if sample_fraction < 1.0:
         sample = sample.sample(withReplacement=False, fraction=sample_fraction, seed=seed)

@@ -58,3 +58,14 @@ def test_as_of_does_not_depend_on_bucket_size(spark, odd, bucket_micros):
     upd = spark.read.parquet(f"{odd}/profile_updates.parquet")
     got = enrich_as_of(ev, prof, upd, ["country", "segment"], bucket_micros=bucket_micros)
     assert_same(got, duck(odd), events_sql.ENRICH_EVENTS_AS_OF_SQL)
+
+
+def test_as_of_with_every_group_salted(spark, odd):
+    """Salting every sampled (key, hour) group must not change any row."""
+    from lakeops.operators.attributes import enrich_as_of
+    from lakeops.plans import events_sql
+    ev = spark.read.parquet(f"{odd}/app_events.parquet").select("event_id", "user_id", "event_time", "amount")
+    prof = spark.read.parquet(f"{odd}/profiles.parquet")
+    upd = spark.read.parquet(f"{odd}/profile_updates.parquet")
+    got = enrich_as_of(ev, prof, upd, ["country", "segment"], salts=4, hot_share=1e-6)
+    assert_same(got, duck(odd), events_sql.ENRICH_EVENTS_AS_OF_SQL)
