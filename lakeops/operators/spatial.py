@@ -104,35 +104,69 @@ def links_within(
     lat: str = "latitude",
     lon: str = "longitude",
     radius_km: float = EARTH_RADIUS_KM,
+    fineness: int = 4,
 ) -> DataFrame:
-    """Edges (src, dst) that connect every pair of points within ``max_km`` into the
-    same component, without listing every pair inside a dense cell.
-
-    Cells have size ``chord / sqrt(3)``, so two points in one cell are always within
-    reach: each point is linked to its cell's smallest id (a star, linear in the cell
-    size). Points in different cells up to two cells apart are compared and linked
-    when within ``max_km``; each cell pair is probed from one side only.
+    """Edges (src, dst) that put every pair of points within ``max_km`` into the same
+    component, without comparing the points of dense neighbourhoods pairwise.
+
+    Cells have size ``chord / fineness`` (``fineness`` >= 2), so all points of one
+    cell are within reach of each other and are linked to the cell's smallest id (a
+    star). Pairs of cells are classified from their boxes alone: when even the
+    farthest corners are within reach, the two cells' leaders are linked; when even
+    the nearest faces are out of reach, nothing is done; only the cell pairs in
+    between compare their points. Each cell pair is considered from one side only.
     """
+    if fineness < 2:
+        raise ValueError("fineness must be at least 2")
     chord = chord_of_km(max_km, radius_km)
-    size = chord / (3 ** 0.5)
+    size = chord / fineness
+    limit = fineness * fineness
+    reach = fineness + 1
+    full, partial = [], []
+    for o in itertools.product(range(-reach, reach + 1), repeat=3):
+        if o <= (0, 0, 0):
+            continue
+        nearest = sum(max(abs(a) - 1, 0) ** 2 for a in o)
+        farthest = sum((abs(a) + 1) ** 2 for a in o)
+        if nearest > limit:
+            continue
+        (full if farthest <= limit else partial).append(o)
     pts = _with_xyz(points.select(id_col, lat, lon), lat, lon).withColumn("_cell", _cell(size))
-    leaders = pts.groupBy("_cell").agg(F.min(id_col).alias("_leader"))
-    stars = pts.join(leaders, on="_cell").where(F.col(id_col) != F.col("_leader")).select(
+    cells = pts.groupBy("_cell").agg(F.min(id_col).alias("_leader"))
+    stars = pts.join(cells.select("_cell", "_leader"), on="_cell").where(F.col(id_col) != F.col("_leader")).select(
         F.col(id_col).alias("src"), F.col("_leader").alias("dst")
     )
-    forward = [o for o in itertools.product(range(-2, 3), repeat=3) if o > (0, 0, 0)]
-    probes = pts.select(
-        id_col, lat, lon, "_x", "_y", "_z", F.explode(_cell(size, offsets=forward)).alias("_cell")
+    offsets = F.array(
+        *[
+            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"), F.lit(is_full).alias("full"))
+            for (a, b, c), is_full in [(o, True) for o in full] + [(o, False) for o in partial]
+        ]
+    )
+    probes = cells.select("_cell", "_leader", F.explode(offsets).alias("_o")).select(
+        "_cell",
+        "_leader",
+        F.struct(
+            (F.col("_cell.i") + F.col("_o.a")).alias("i"),
+            (F.col("_cell.j") + F.col("_o.b")).alias("j"),
+            (F.col("_cell.k") + F.col("_o.c")).alias("k"),
+        ).alias("_ncell"),
+        F.col("_o.full").alias("_full"),
     )
-    cand = pts.select(
-        F.col(id_col).alias("_nid"), F.col(lat).alias("_nlat"), F.col(lon).alias("_nlon"), "_cell"
+    others = cells.select(F.col("_cell").alias("_ncell"), F.col("_leader").alias("_nleader"))
+    cell_pairs = probes.join(others, on="_ncell")
+    leader_links = cell_pairs.where(F.col("_full")).select(F.col("_leader").alias("src"), F.col("_nleader").alias("dst"))
+    boundary = cell_pairs.where(~F.col("_full")).select("_cell", "_ncell")
+    near = pts.select(F.col(id_col).alias("_a"), F.col(lat).alias("_alat"), F.col(lon).alias("_alon"), "_cell")
+    far = pts.select(
+        F.col(id_col).alias("_b"), F.col(lat).alias("_blat"), F.col(lon).alias("_blon"), F.col("_cell").alias("_ncell")
     )
     cross = (
-        probes.join(cand, on="_cell")
-        .where(haversine_km(lat, lon, "_nlat", "_nlon", radius_km) <= F.lit(max_km))
-        .select(F.col(id_col).alias("src"), F.col("_nid").alias("dst"))
+        boundary.join(near, on="_cell")
+        .join(far, on="_ncell")
+        .where(haversine_km("_alat", "_alon", "_blat", "_blon", radius_km) <= F.lit(max_km))
+        .select(F.col("_a").alias("src"), F.col("_b").alias("dst"))
     )
-    return stars.unionByName(cross)
+    return stars.unionByName(leader_links).unionByName(cross)
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "station_id") -> DataFrame:
