@@ -18,11 +18,20 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from lakeops.functions.expressions import attribute, entity_key, utc_date
+from lakeops.functions.expressions import utc_date
 from lakeops.operators.dedup import earliest_per_key
-from lakeops.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from lakeops.sources.schemas import APP_EVENTS_SCHEMA
-from lakeops.streaming.sinks import arrivals, attempt_folder, changelog_writer, latest_state, read_sink, start
+from lakeops.operators.attributes import enrich_by_user
+from lakeops.streaming.sinks import (
+    arrivals,
+    attempt_folder,
+    changelog_writer,
+    commit_attempt,
+    committed_writer,
+    latest_state,
+    read_committed,
+    start,
+)
 
 ENRICH_FIELDS = ("country", "segment")
 REDELIVERY_WINDOW = dt.timedelta(days=3)
@@ -36,7 +45,6 @@ SEEN_SCHEMA = StructType(
         StructField("attempt", StringType()),
     ]
 )
-COMMITTED_SCHEMA = StructType([StructField("batch_id", LongType()), StructField("attempt", StringType())])
 
 WINDOW_REVENUE_SCHEMA = StructType(
     [
@@ -79,7 +87,6 @@ def dedup_events(
     committed attempt per batch (:func:`read_deduped`).
     """
     seen_dir = f"{checkpoint_dir.rstrip('/')}/seen_ids"
-    committed_dir = f"{sink_dir.rstrip('/')}/_committed"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -103,9 +110,7 @@ def dedup_events(
             .partitionBy("day", "batch_id", "attempt")
             .parquet(seen_dir)
         )
-        session.createDataFrame([(batch_id, attempt)], COMMITTED_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(committed_dir)
+        commit_attempt(session, sink_dir, batch_id, attempt)
 
     stream = arrivals(spark, raw_dir, APP_EVENTS_SCHEMA, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(step)
@@ -114,18 +119,7 @@ def dedup_events(
 
 def read_deduped(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Everything the dedup stream has passed on: one committed attempt per batch."""
-    full = StructType(list(APP_EVENTS_SCHEMA.fields)).add("batch_id", "long").add("attempt", "string")
-    committed_dir = f"{sink_dir.rstrip('/')}/_committed"
-    try:
-        committed = spark.read.schema(COMMITTED_SCHEMA).parquet(committed_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], APP_EVENTS_SCHEMA)
-    chosen = committed.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    try:
-        rows = spark.read.schema(full).option("basePath", sink_dir).parquet(f"{sink_dir.rstrip('/')}/batch_id=*")
-    except AnalysisException:
-        return spark.createDataFrame([], APP_EVENTS_SCHEMA)
-    return rows.join(chosen, on=["batch_id", "attempt"], how="left_semi").select(*APP_EVENTS_SCHEMA.fieldNames())
+    return read_committed(spark, sink_dir, APP_EVENTS_SCHEMA)
 
 
 def enrich_events(
@@ -136,25 +130,24 @@ def enrich_events(
     checkpoint_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> StreamingQuery:
-    """Append every arriving event with country and segment to an append-only sink.
+    """Enrich every arriving event with country and segment into an append-only sink.
 
-    A stream-static left join: the store side is broadcast when a count proves it
-    small, otherwise each micro-batch is shuffle-joined with it. One output row per
-    event; the file sink's commit log prevents duplicates across restarts.
+    Each micro-batch goes through the same lookup join as the batch job: the store
+    is broadcast when a count proves it small, and otherwise hot users of the batch
+    are split off, so one heavy account never lands in a single task. Batches are
+    written as committed attempts (see :func:`read_enriched`): a batch replayed
+    after a restart is read once, so no event is dropped or written twice.
     """
+    store = profiles.select("key", "attrs")
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        facts = batch.select("event_id", "user_id", "amount")
+        return enrich_by_user(facts, store, ENRICH_FIELDS)
+
     stream = arrivals(spark, raw_dir, APP_EVENTS_SCHEMA, max_files_per_trigger)
-    dim = profiles.select(F.col("key").alias("_key"), *[attribute("attrs", f).alias(f) for f in ENRICH_FIELDS])
-    if dim.count() <= max_broadcast_rows:
-        dim = F.broadcast(dim)
-    facts = stream.select("event_id", "user_id", "amount", entity_key("user:", "user_id").alias("_key"))
-    enriched = facts.join(dim, on="_key", how="left").select("event_id", "user_id", "amount", *ENRICH_FIELDS)
-    writer = (
-        enriched.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", sink_dir)
-        .outputMode("append")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        committed_writer(sink_dir, enrich)
     )
     return start(writer, trigger)
 
@@ -207,8 +200,8 @@ ENRICHED_SCHEMA = StructType(
 
 
 def read_enriched(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Every enriched event the stream has committed."""
-    return read_sink(spark, sink_dir, ENRICHED_SCHEMA)
+    """Every enriched event the stream has committed, each batch once."""
+    return read_committed(spark, sink_dir, ENRICHED_SCHEMA)
 
 
 def current_hourly_revenue(spark: SparkSession, changelog_dir: str) -> DataFrame:

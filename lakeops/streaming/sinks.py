@@ -15,6 +15,7 @@ from typing import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeops.operators.dedup import latest_per_key
@@ -67,3 +68,38 @@ def arrivals(spark: SparkSession, folder: str, schema: StructType, max_files: in
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
+
+
+COMMITTED_SCHEMA = StructType().add("batch_id", "long").add("attempt", "string")
+
+
+def commit_attempt(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
+    """Record that ``attempt`` of micro-batch ``batch_id`` is completely written."""
+    spark.createDataFrame([(batch_id, attempt)], COMMITTED_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{path.rstrip('/')}/_committed"
+    )
+
+
+def committed_writer(path: str, transform: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing ``transform(batch)`` to a new attempt folder
+    and then recording the attempt as committed. Read with :func:`read_committed`."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = attempt_folder(path, batch_id)
+        transform(batch).write.parquet(out)
+        commit_attempt(batch.sparkSession, path, batch_id, out.rsplit("attempt=", 1)[1])
+
+    return write
+
+
+def read_committed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of one committed attempt per micro-batch (a batch replayed after a restart
+    may have committed twice with the same rows; the first attempt id is taken)."""
+    full = StructType(list(schema.fields)).add("batch_id", "long").add("attempt", "string")
+    try:
+        committed = spark.read.schema(COMMITTED_SCHEMA).parquet(f"{path.rstrip('/')}/_committed")
+        rows = spark.read.schema(full).option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    chosen = committed.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, on=["batch_id", "attempt"], how="left_semi").select(*schema.fieldNames())
