@@ -89,3 +89,51 @@ def test_approx_top_users_bounds(spark, odd):
             assert u not in got
     for u, est in got.items():
         assert abs(est - counts[u]) <= 0.005 * n
+
+
+def test_sessions_match_brute_force_with_hot_user_and_exact_gaps(spark):
+    import datetime as dt
+    import random
+    # made-up events: one heavy user, equal timestamps, gaps of exactly 30 minutes and 30 minutes + 1 µs
+    base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    t = base
+    for i in range(3000):
+        t = t + random.Random(i).choice([dt.timedelta(0), dt.timedelta(minutes=30),
+                                         dt.timedelta(minutes=30, microseconds=1), dt.timedelta(seconds=7),
+                                         dt.timedelta(hours=5)])
+        rows.append((i, 1, float(i % 5) if i % 4 else None, t))
+    for u in range(2, 30):
+        rows.append((10_000 + u, u, 1.0, base + dt.timedelta(minutes=u)))
+        rows.append((20_000 + u, u, None, base + dt.timedelta(minutes=u + 31)))
+    rows.append((99_999, None, 5.0, base))
+    df = spark.createDataFrame(rows, "event_id long, user_id long, amount double, event_time timestamp")
+    got = sorted((r["user_id"], r["session_start"], r["session_end"], r["events"], r["amount_sum"])
+                 for r in events.user_sessions(df).collect())
+
+    want = []
+    by_user = {}
+    for _, u, a, ts in rows:
+        if u is not None:
+            by_user.setdefault(u, []).append((ts, a))
+    for u, evs in by_user.items():
+        evs.sort(key=lambda x: x[0])
+        start = prev = evs[0][0]
+        n, amounts = 0, []
+        for ts, a in evs:
+            if ts - prev > dt.timedelta(minutes=30):
+                want.append((u, start, prev, n, sum(amounts) if amounts else None))
+                start, n, amounts = ts, 0, []
+            n += 1
+            if a is not None:
+                amounts.append(a)
+            prev = ts
+        want.append((u, start, prev, n, sum(amounts) if amounts else None))
+
+    def plain(rows_):
+        return sorted((u, s.replace(tzinfo=None) if s.tzinfo else s, e.replace(tzinfo=None) if e.tzinfo else e, n, a)
+                      for u, s, e, n, a in rows_)
+
+    want_utc = [(u, s.astimezone(dt.timezone.utc).replace(tzinfo=None), e.astimezone(dt.timezone.utc).replace(tzinfo=None), n, a)
+                for u, s, e, n, a in want]
+    assert plain(got) == sorted(want_utc)
