@@ -45,13 +45,15 @@ def nearest_neighbours(
     lon: str = "longitude",
     start_km: float | None = None,
     radius_km: float = EARTH_RADIUS_KM,
+    max_cell_points: int = 64,
 ) -> DataFrame:
     """For every point, the nearest other point (ties to the smaller id) and the
     great-circle distance to it. Points with no other point are left out.
 
     The first grid's cell is half the spacing points would have if spread evenly over
-    the sphere (unless ``start_km`` is given), so typical points settle at once and
-    dense clusters do not produce large cells.
+    the sphere (unless ``start_km`` is given), so typical points settle at once; it
+    is halved (up to 12 times) while some cell would hold more than
+    ``max_cell_points`` points, so dense clusters are not compared pairwise.
 
     Exact by construction: a point is settled at a grid level once its best candidate
     lies within the cell size, since every point that close was a candidate. The
@@ -68,6 +70,11 @@ def nearest_neighbours(
         spacing = math.sqrt(4 * math.pi * radius_km ** 2 / n)
         start_km = min(max(spacing / 2, 1.0), math.pi * radius_km)
     size = chord_of_km(start_km, radius_km)
+    for _ in range(12):
+        fullest = base.groupBy(_cell(size).alias("_c")).count().agg(F.max("count")).first()[0] or 0
+        if fullest <= max_cell_points:
+            break
+        size /= 2
     while True:
         last = size >= 2.0
         cand = base.select(

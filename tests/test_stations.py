@@ -42,3 +42,23 @@ def test_components_of_a_long_chain(spark):
     got = {r[0]: r[1] for r in connected_components(vertices, edges).collect()}
     assert all(got[f"S{i:04d}"] == "S0000" for i in range(n))
     assert got["T0000"] == "T0000" and got["U0001"] == "U0000"
+
+
+def test_nearest_neighbour_in_a_dense_cluster(spark):
+    import math
+    import random
+    # made-up stations: a dense cluster of 300 within a few km plus a few far away
+    rnd = random.Random(5)
+    pts = [(f"C{i:04d}", 45.0 + rnd.uniform(-0.02, 0.02), 7.0 + rnd.uniform(-0.02, 0.02)) for i in range(300)]
+    pts += [(f"F{i}", -30.0 + 10 * i, 100.0) for i in range(4)]
+    df = spark.createDataFrame(pts, "station_id string, latitude double, longitude double")
+    got = {r[0]: (r[1], r[2]) for r in stations.station_nearest_neighbour(df).collect()}
+
+    def hav(a, b):
+        la1, lo1, la2, lo2 = map(math.radians, (a[1], a[2], b[1], b[2]))
+        h = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin((lo2 - lo1) / 2) ** 2
+        return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(h)))
+
+    for p in pts:
+        best = min((hav(p, q), q[0]) for q in pts if q[0] != p[0])
+        assert got[p[0]][0] == best[1] and abs(got[p[0]][1] - best[0]) < 1e-9
