@@ -209,3 +209,17 @@ def test_lookup_join_split_works_for_struct_keys(spark):
     out = lookup_join(facts, dim, "k", max_broadcast_rows=0, sample_fraction=1.0)
     counts = {r["v"]: r["count"] for r in out.groupBy("v").count().collect()}
     assert counts == {0: 1000, 10: 1000, None: 1000}
+
+
+def test_rain_range_and_heat_wave_breaks(spark):
+    from lakeops.plans.weather import heat_wave_runs, rain_days_by_station
+    # made-up series: hot days 1-3 and 5-8 (day 4 missing), rain on two dates, one repeated
+    rows = []
+    for d, tmax, p in [(1, 310, 0), (2, 300, 5), (3, 305, 5), (5, 320, 0), (6, 330, None), (7, 301, 0), (8, 299, 0)]:
+        rows.append((bytearray(b"HHZ00000001"), dt.date(2020, 7, d), tmax, p))
+    rows.append((bytearray(b"HHZ00000001"), dt.date(2020, 7, 3), 280, 2))
+    df = spark.createDataFrame(rows, "station_id binary, date date, tempMax int, precipitation int")
+    waves = sorted((r["start_date"].day, r["end_date"].day, r["days"], r["peak_temp"]) for r in heat_wave_runs(df).collect())
+    assert waves == [(1, 3, 3, 310), (5, 7, 3, 330)]
+    (r,) = rain_days_by_station(df, dt.date(2020, 7, 2), dt.date(2020, 7, 3)).collect()
+    assert (r["rows"], r["rainy_rows"], r["rainy_dates"]) == (3, 3, 2)
