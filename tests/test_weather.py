@@ -102,3 +102,14 @@ def test_sample_size_within_bounds_and_reproducible(spark, odd):
 def test_dedup_keeps_latest_revision_per_station_day(spark, odd):
     df = weather.run_readings_dedup(spark, odd)
     assert_same(df.select("station_id", "date", "loaded_at"), duck(odd), weather_sql.READINGS_DEDUP_KEYS_SQL)
+
+
+def test_landing_again_keeps_earlier_content_readable(spark, odd, tmp_path):
+    from lakeops.operators.versioned import VersionedTable
+    from lakeops.sources.parquet import land_dataset, read_landed
+    src = spark.read.parquet(f"{odd}/readings.parquet")
+    target = str(tmp_path / "lake" / "readings")
+    land_dataset(src.limit(10), target)
+    land_dataset(src, target)
+    assert read_landed(spark, target).count() == src.count()
+    assert VersionedTable(spark, target).read(1).count() == 10
