@@ -28,7 +28,7 @@ from lakeops.llm.words import SHINGLE_WORDS, Words, text_blocks, words
 MIN_SIMILARITY = 0.8
 RADIUS = 7
 BLOCK_BITS = 16
-LADDER_RATIO = 1.1
+LADDER_RATIO = 1.15
 LONGEST_WINDOW = 120
 ITEM_BLOCK_CHARS = 4_000_000
 
@@ -91,35 +91,41 @@ class ItemIndex:
                 values = (((prints >> np.uint64(shift)) & np.uint64(0xFFFF))[:, None] ^ flips).ravel().astype(np.int64)
                 order = np.argsort(values, kind="stable")
                 heads = np.searchsorted(values[order], np.arange((1 << BLOCK_BITS) + 1))
-                tables.append((np.uint64(shift), heads[:-1], np.diff(heads), order // len(flips)))
+                tables.append((np.diff(heads), heads[:-1], order // len(flips)))
             self.lengths[length] = (prints, item, at, tables)
 
-    def candidates(self, text: Words) -> set[tuple[int, int, int]]:
-        """(text, item, first word of the item in the text) of all fingerprints in radius."""
+    def candidates(self, text: Words) -> set[tuple[int, int, int, int]]:
+        """(differing bits, text, item, first word of the item) of all fingerprints in radius."""
         sums, left = lane_sums(text.hashes), text.left_in_text()
-        out: set[tuple[int, int, int]] = set()
+        out: set[tuple[int, int, int, int]] = set()
         for length, (prints, item, at, tables) in self.lengths.items():
             windows = simhashes(sums, length)
-            places = np.flatnonzero(left[: len(windows)] >= length)
-            windows = windows[places]
-            for shift, heads, counts, rows in tables:
-                values = ((windows >> shift) & np.uint64(0xFFFF)).astype(np.int64)
+            blocks = windows.view("<u2").reshape(-1, 4)
+            known = np.zeros(len(windows), bool)
+            for b, (counts, _, _) in enumerate(tables):
+                known |= (counts > 0)[blocks[:, b].astype(np.intp)]
+            places = np.flatnonzero(known)
+            places = places[left[places] >= length]
+            for b, (counts, heads, rows) in enumerate(tables):
+                values = blocks[places, b]
                 n = counts[values]
-                hit = np.flatnonzero(n)
-                n = n[hit]
-                which = np.repeat(hit, n)
-                nth = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
-                entry = rows[heads[values[which]] + nth]
-                near = np.bitwise_count(windows[which] ^ prints[entry]) <= RADIUS
-                word, entry = places[which[near]], entry[near]
+                nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                entry = rows[np.repeat(heads[values], n) + nth]
+                word = np.repeat(places, n)
+                bits = np.bitwise_count(windows[word] ^ prints[entry])
+                near = bits <= RADIUS
+                word, entry = word[near], entry[near]
                 owner = np.searchsorted(text.bounds, word, side="right") - 1
-                out.update(zip(owner.tolist(), item[entry].tolist(), (word - text.bounds[owner] - at[entry]).tolist()))
+                start = word - text.bounds[owner] - at[entry]
+                out.update(zip(bits[near].tolist(), owner.tolist(), item[entry].tolist(), start.tolist()))
         return out
 
     def matches(self, text: Words) -> Iterator[tuple[int, int, int, float]]:
         """(text, item id, first word, similarity) of each text's items, at their best place."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for owner, item, start in self.candidates(text):
+        for _, owner, item, start in sorted(self.candidates(text)):
+            if best.get((owner, item), (0.0, 0))[0] == 1.0:
+                continue
             size = len(self.items[item][1])
             window = text.text(owner)[max(start, 0) : start + size]
             similarity = weighted_similarity(self.shingles[item], Counter(_shingles(window)))
