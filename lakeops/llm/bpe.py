@@ -177,7 +177,10 @@ class Encoder:
         return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-encoder_for = lru_cache(maxsize=1)(Encoder)
+@lru_cache(maxsize=1)
+def encoder_for(definition: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return Encoder(definition)
 
 
 def read_definition(spark: SparkSession, path: str) -> str:

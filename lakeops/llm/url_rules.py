@@ -89,7 +89,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
         .groupBy("name", "pattern", "verdict", "priority")
         .agg(F.min(F.struct(F.coalesce("urls", F.lit(0)), F.coalesce("token", F.lit("")).alias("token")))["token"].alias("token"))
     )
-    fits = F.concat("host", "path").rlike(F.col("pattern"))
+    fits = F.rlike(F.concat("host", "path"), "pattern")
     best = F.max(F.when(fits, F.struct("priority", F.col("name").alias("rule"), "verdict")))
     judged = found.join(filed, "token", "left").groupBy("row", "page_id", "host", "path").agg(best.alias("best"))
     return judged.select("page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
