@@ -4,7 +4,7 @@ Two zstandard dictionaries, one built from good and one from bad labelled text,
 compress a document. Text compresses better with the dictionary it resembles, so the
 difference of the compressed sizes, divided by the larger, tells good from bad. A
 logistic calibration turns it into a probability; it also sees how far the text
-compresses at all, since repetitive text is small under either dictionary.
+compresses without a dictionary, since repetitive text is small under either.
 """
 
 from __future__ import annotations
@@ -39,21 +39,22 @@ class QualityModel:
     weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
     def measure(self) -> Callable[[str], tuple[float, float]]:
-        """A function from a text to (normalised size difference, log of compressed share).
+        """A function from a text to (normalised size difference, log of the share of its
+        size that remains without a dictionary).
 
         The text is compressed in chunks, so that the dictionaries matter for all of
         it and memory does not depend on its length.
         """
         compress = []
-        for content in (self.good, self.bad):
+        for content in (self.good, self.bad, b""):
             known = zstandard.ZstdCompressionDict(content) if content else None
             plain = {"write_content_size": False, "write_checksum": False, "write_dict_id": False}
             compress.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=known, **plain).compress)
 
         def sizes(text: str) -> tuple[float, float]:
             chunks = _chunks(text)
-            good, bad = (sum(len(c(x)) for x in chunks) for c in compress)
-            share = min(good, bad) / (sum(map(len, chunks)) + 20)
+            good, bad, plain = (sum(len(c(x)) for x in chunks) for c in compress)
+            share = plain / (sum(map(len, chunks)) + 20)
             return (bad - good) / max(good, bad), float(np.log(share))
 
         return sizes

@@ -58,8 +58,13 @@ def run_edited_fingerprints(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_url_verdicts(spark: SparkSession, base: str) -> DataFrame:
-    """Verdict of the URL rules on every page."""
-    return judge_urls(read_table(spark, base, "pages"), default_rules(spark))
+    """Verdict of the URL rules on every page; ``rule`` names the site rule that decided,
+    ``pattern`` the pattern rule where no site rule fits."""
+    judged = judge_urls(read_table(spark, base, "pages"), default_rules(spark))
+    site = F.col("priority") > 0
+    return judged.select(
+        "page_id", "host", "path", F.when(site, F.col("rule")).alias("rule"), "verdict", F.when(~site, F.col("rule")).alias("pattern")
+    )
 
 
 def run_near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:

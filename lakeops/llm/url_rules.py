@@ -70,7 +70,7 @@ def site_rules(sites: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
-    """One row (page_id, host, path, rule, verdict) per page: the fitting rule of highest
+    """One row (page_id, host, path, rule, verdict, priority) per page: the fitting rule of highest
     priority (of equal ones the last by name) and its verdict, or null and ``otherwise``.
 
     ``pages`` needs ``page_id`` and ``url``; ``rules`` has the columns that
@@ -92,7 +92,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     fits = F.rlike(F.concat("host", "path"), "pattern")
     best = F.max(F.when(fits, F.struct("priority", F.col("name").alias("rule"), "verdict")))
     judged = found.join(filed, "token", "left").groupBy("row", "page_id", "host", "path").agg(best.alias("best"))
-    return judged.select("page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
+    verdict = F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")
+    return judged.select("page_id", "host", "path", "best.rule", verdict, "best.priority")
 
 
 def default_rules(spark: SparkSession) -> DataFrame:
