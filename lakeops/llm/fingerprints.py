@@ -48,18 +48,20 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     def low(b: Column, h: Column) -> Column:
         return F.shiftleft(b, BITS).bitwiseOR(h.bitwiseAND(F.lit((1 << BITS) - 1)))
 
+    # A pick's high bits are the hash of both bin numbers, its low bits what is borrowed.
     def borrow(b: Column) -> Column:
-        picks = F.transform("_full", lambda h: F.struct(F.xxhash64(b, _bin(h)).alias("rank"), h.alias("h")))
-        return low(b, F.array_min(picks)["h"])
+        picks = F.transform("_full", lambda h: low(F.shiftright(F.xxhash64(b, _bin(h)), BITS), h))
+        return low(b, F.array_min(picks))
 
     bins = F.sort_array(F.concat(F.transform("_full", lambda h: low(_bin(h), h)), F.transform("_empty", borrow)))
     df = df.withColumn("_bins", bins).drop("_full", "_empty")
 
-    def pack(k: Column) -> Column:
-        part = F.slice("_bins", k * PER_WORD + 1, F.lit(PER_WORD))
+    def pack(k: int) -> Column:
+        part = F.slice("_bins", k * PER_WORD + 1, PER_WORD)
         return F.aggregate(part, F.lit(0).cast("long"), lambda acc, x: F.shiftleft(acc, BITS).bitwiseOR(x.bitwiseAND(F.lit((1 << BITS) - 1))))
 
-    return df.withColumn(name, F.transform(F.sequence(F.lit(0), F.lit(BINS // PER_WORD - 1)), pack)).drop("_bins")
+    # One expression for each integer: inside a loop over them, the bins would be computed anew each time.
+    return df.withColumn(name, F.array(*map(pack, range(BINS // PER_WORD)))).drop("_bins")
 
 
 def likeness(a: str, b: str) -> Column:
