@@ -12,7 +12,7 @@ from lakeops.jobs.common import LOG, finish, owns_session, parser, session, stor
 from lakeops.operators.versioned import VersionedTable
 from lakeops.plans.tables import as_text_rows, correct_extreme_cold
 from lakeops.plans.weather import EXTREME_COLD_LIMIT
-from lakeops.sources.parquet import fetch_rows, read_parquet
+from lakeops.sources.parquet import read_parquet
 
 
 def main(argv=None) -> None:
@@ -23,19 +23,18 @@ def main(argv=None) -> None:
     p.add_argument("--date", required=True)
     p.add_argument("--delta", type=int, default=10)
     p.add_argument("--limit", type=int, default=EXTREME_COLD_LIMIT)
-    p.add_argument("--max-rows", type=int, default=10_000, help="most rows to print per version")
+    p.add_argument("--show", type=int, default=20, help="rows to log of each version")
     args = p.parse_args(argv)
     owned = owns_session()
     spark = session("cold_correction")
-    readings = read_parquet(spark, args.path, store=store_from(args))
-    table = VersionedTable(spark, args.table)
+    store = store_from(args)
+    readings = read_parquet(spark, args.path, store=store)
+    table = VersionedTable(spark, args.table, store.options() if store else None)
     current, original = correct_extreme_cold(readings, table, args.station, args.date, args.delta, args.limit)
-    LOG.info("Current data:")
-    for row in fetch_rows(as_text_rows(current), args.max_rows):
-        LOG.info(row)
-    LOG.info("First version data:")
-    for row in fetch_rows(as_text_rows(original), args.max_rows):
-        LOG.info(row)
+    for name, version in (("corrected", current), ("original", original)):
+        LOG.info("%s version: %d rows, such as", name, version.count())
+        for row in as_text_rows(version).limit(args.show).collect():
+            LOG.info(row)
     finish(spark, owned)
 
 

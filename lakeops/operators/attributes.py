@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from lakeops.functions.expressions import MICROS_PER_HOUR, attribute, entity_key
-from lakeops.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, hot_keys, lookup_join
+from lakeops.operators.joins import hot_keys, lookup_join
 
 ATTRS_TYPE = MapType(StringType(), StringType())
 STORE_SCHEMA = StructType(
@@ -93,7 +93,6 @@ def enrich(
     store: DataFrame,
     key: Column,
     fields: Sequence[str],
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Append ``fields`` of the store entry under ``key`` to every fact row.
 
@@ -101,10 +100,7 @@ def enrich(
     NULL. Only the requested fields leave the store scan, so the join side is narrow.
     """
     dim = store.select(F.col("key").alias("_key"), *[attribute("attrs", f).alias(f) for f in fields])
-    joined = lookup_join(
-        facts.withColumn("_key", key), dim, "_key", max_broadcast_rows=max_broadcast_rows
-    )
-    return joined.drop("_key")
+    return lookup_join(facts.withColumn("_key", key), dim, "_key").drop("_key")
 
 
 def enrich_by_user(facts: DataFrame, store: DataFrame, fields: Sequence[str] = ("country", "segment")) -> DataFrame:

@@ -23,7 +23,7 @@ COMMITS_SCHEMA = StructType(
     [
         StructField("run", LongType(), False),
         StructField("low", TimestampType(), True),
-        StructField("high", TimestampType(), False),
+        StructField("high", TimestampType(), True),
         StructField("rows", LongType(), False),
         StructField("path", StringType(), False),
         StructField("committed_at", TimestampType(), False),
@@ -67,9 +67,11 @@ class IncrementalTable:
         written = self.spark.read.schema(source.schema).parquet(path)
         stats = written.agg(F.count(F.lit(1)), F.max(self.arrival_col)).first()
         rows, newest = int(stats[0]), stats[1]
-        high = cut_off if cut_off is not None else (newest if newest is not None else low)
-        if rows == 0 and high == low:
+        if rows == 0:
             return 0
+        # The mark follows the rows taken, not the cut-off: rows that arrive later may
+        # still be older than a cut-off in the future.
+        high = newest if newest is not None else low
         entry = self.spark.createDataFrame(
             [(run, low, high, rows, path, dt.datetime.now(dt.timezone.utc))], COMMITS_SCHEMA
         )

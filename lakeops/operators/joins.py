@@ -1,29 +1,18 @@
 """Many-to-one lookup joins that stay balanced under hot keys.
 
 A lookup join attaches dimension columns to every fact row (left join, the dimension
-being unique on its key). Three things decide its plan:
-
-* rows whose key is NULL can never match, so they bypass the join instead of all
-  hashing to one reducer;
-* a dimension proven small by an explicit row count is broadcast, so the fact side
-  is never shuffled;
-* otherwise the fact side is split: keys holding at least ``hot_share`` of a sample of
-  the facts (at most ``1 / hot_share`` keys, so a bounded set) are joined against a
-  broadcast of just their dimension rows, and the remaining keys take a sort-merge
-  join, so no single reducer receives a hot key's rows.
-
-The result always has exactly one row per fact row.
+being unique on its key), reading the facts once. Spark broadcasts the dimension if its
+size in bytes allows; otherwise both sides are shuffled, and adaptive execution splits
+the partitions that hot keys fill. Rows whose key is NULL can never match; they are
+dealt over many partitions by a second join column instead of meeting in one.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+NULL_PARTS = 1024
 DEFAULT_HOT_SHARE = 0.01
 DEFAULT_SAMPLE_FRACTION = 0.01
 
@@ -60,46 +49,13 @@ def hot_keys(
     return hot
 
 
-def lookup_join(
-    facts: DataFrame,
-    dim: DataFrame,
-    key: str,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
-) -> DataFrame:
+def lookup_join(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left-join ``dim`` (unique on ``key``) onto ``facts``; one output row per fact row.
 
     Output columns: the fact columns followed by the dimension's non-key columns.
     """
-    dim_cols: Sequence[str] = [c for c in dim.columns if c != key]
-    out_cols = list(facts.columns) + list(dim_cols)
-    nulls = [F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in dim_cols]
-
-    keyed = facts.where(F.col(key).isNotNull())
-    unkeyed = facts.where(F.col(key).isNull()).select("*", *nulls)
-
-    # The dimension is often an aggregate; keep it so the size check and the join
-    # share one computation (spilling to disk when it does not fit in memory).
-    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    dim_rows = dim.count()
-    if dim_rows <= max_broadcast_rows:
-        joined = keyed.join(F.broadcast(dim), on=key, how="left")
-        return joined.select(*out_cols).unionByName(unkeyed.select(*out_cols))
-
-    hot = hot_keys(facts, key, hot_share, sample_fraction)
-    if hot.isEmpty():
-        joined = keyed.join(dim, on=key, how="left")
-        return joined.select(*out_cols).unionByName(unkeyed.select(*out_cols))
-
-    hot = F.broadcast(hot)
-    hot_dim = dim.join(hot, on=key, how="left_semi")
-    hot_part = keyed.join(hot, on=key, how="left_semi").join(F.broadcast(hot_dim), on=key, how="left")
-    cold_part = keyed.join(hot, on=key, how="left_anti").join(
-        dim.join(hot, on=key, how="left_anti"), on=key, how="left"
-    )
-    return (
-        hot_part.select(*out_cols)
-        .unionByName(cold_part.select(*out_cols))
-        .unionByName(unkeyed.select(*out_cols))
-    )
+    null_part = F.monotonically_increasing_id() % NULL_PARTS + 1
+    left = facts.withColumn("_part", F.when(F.col(key).isNull(), null_part).otherwise(F.lit(0)))
+    right = dim.withColumn("_part", F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long"))
+    joined = left.join(right, on=[key, "_part"], how="left")
+    return joined.select(*facts.columns, *[c for c in dim.columns if c != key])

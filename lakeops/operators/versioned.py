@@ -30,6 +30,7 @@ import datetime as dt
 import json
 import uuid
 from typing import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +71,6 @@ class VersionedTable:
         self.location = location.rstrip("/")
         self.history_path = f"{self.location}/history"
         self.options = dict(options or {})
-        self._known: list | None = None
         self._paths: dict[int, list[str]] = {}
 
     def _reader(self):
@@ -85,16 +85,14 @@ class VersionedTable:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
 
     def _entries(self) -> list:
-        # One small row per commit (file lists are fetched per version, on demand),
-        # kept after the first read: this object is the table's only writer.
-        if self._known is None:
-            self._known = (
-                self.history()
-                .select("snapshot_id", "parent_id", "operation", "made_current_at", "path", "schema")
-                .orderBy("snapshot_id")
-                .collect()
-            )
-        return self._known
+        # One small row per commit (file lists are fetched per version, on demand), read
+        # anew each time, so that commits made through other handles are seen.
+        return (
+            self.history()
+            .select("snapshot_id", "parent_id", "operation", "made_current_at", "path", "schema")
+            .orderBy("snapshot_id")
+            .collect()
+        )
 
     def current_snapshot_id(self) -> int | None:
         """Id of the newest version: latest ``made_current_at``, ties to the larger id."""
@@ -142,8 +140,8 @@ class VersionedTable:
         return self._reader().schema(schema).parquet(*paths)
 
     def files(self, snapshot_id: int | None = None) -> list[str]:
-        """Data files of a version."""
-        return self.read(snapshot_id).inputFiles()
+        """Data files of a version, as plain paths."""
+        return [unquote(f) for f in self.read(snapshot_id).inputFiles()]
 
     def read_differing(self, a: int, b: int) -> tuple[DataFrame, DataFrame]:
         """Rows of the files only version ``a`` has and of those only ``b`` has.
@@ -168,12 +166,13 @@ class VersionedTable:
         df: DataFrame | None,
         operation: str,
         append: bool = False,
-        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         keep: Sequence[str] | None = None,
         keep_schema: str | None = None,
+        folder: str | None = None,
     ) -> int:
-        """Write ``df`` (if any) to a new folder and publish a version made of the kept
-        files or folders plus that folder."""
+        """Write ``df`` (if any) to a new folder (named ``folder``, if given) and publish a
+        version made of the kept files or folders plus that folder."""
         if operation not in OPERATIONS:
             raise ValueError(f"unknown operation {operation!r}")
         entries = self._entries()
@@ -196,11 +195,9 @@ class VersionedTable:
             schema = self._entry(parent)["schema"]
         path = ""
         if df is not None:
-            path = f"{self.location}/data/v{snapshot_id}-{uuid.uuid4().hex[:12]}"
-            writer = df.write.mode("errorifexists").options(**self.options)
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
+            path = f"{self.location}/data/{folder or f'v{snapshot_id}-{uuid.uuid4().hex[:12]}'}"
+            rows = df.sortWithinPartitions(*sort_by) if sort_by else df
+            rows.write.mode("errorifexists").options(**self.options).parquet(path)
             paths.append(path)
             schema = df.schema.json()
         if not paths:
@@ -215,13 +212,16 @@ class VersionedTable:
         row = (snapshot_id, parent, operation, made_current_at, path, paths, schema)
         entry = self.spark.createDataFrame([row], HISTORY_SCHEMA)
         entry.coalesce(1).write.mode("append").options(**self.options).parquet(self.history_path)
-        self._known = None
         self._paths[snapshot_id] = list(paths)
         return snapshot_id
 
-    def create_or_replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Make ``df`` the table's whole content and schema, as a new version."""
-        return self._commit(df, "create_or_replace", partition_by=partition_by)
+    def create_or_replace(self, df: DataFrame, sort_by: Sequence[str] = ()) -> int:
+        """Make ``df`` the table's whole content and schema, as a new version.
+
+        Rows are sorted by ``sort_by`` within each file, so that filters on these columns
+        skip row groups. Files hold all columns, so each can be rewritten by itself.
+        """
+        return self._commit(df, "create_or_replace", sort_by=sort_by)
 
     def commit(self, df: DataFrame, operation: str = "merge") -> int:
         """Publish ``df`` as a new version recorded with ``operation``."""
@@ -236,6 +236,7 @@ class VersionedTable:
         touched_rows: Callable[[DataFrame], DataFrame],
         transform: Callable[[DataFrame], DataFrame],
         operation: str,
+        folder: str | None = None,
     ) -> int:
         """Copy-on-write change of the current version, file by file.
 
@@ -246,18 +247,18 @@ class VersionedTable:
         the rewritten ones, so a change costs the files it touches, not the table.
         """
         current = self.read()
-        files = current.inputFiles()
+        files = [unquote(f) for f in current.inputFiles()]
         if not files:
-            return self._commit(transform(current), operation)
+            return self._commit(transform(current), operation, folder=folder)
         marked = current.withColumn("_file", F.input_file_name())
         touched = sorted(
-            {r["_file"] for r in touched_rows(marked).select("_file").distinct().collect()}
+            {unquote(r["_file"]) for r in touched_rows(marked).select("_file").distinct().collect()}
         )
         kept = [f for f in files if f not in set(touched)]
         if not touched:
             return self._commit(None, operation, keep=kept, keep_schema=current.schema.json())
         changed = transform(self._reader().schema(current.schema).parquet(*touched))
-        return self._commit(changed.select(*current.columns), operation, keep=kept)
+        return self._commit(changed.select(*current.columns), operation, keep=kept, folder=folder)
 
     def update(self, assignments: Mapping[str, str], where: str) -> int:
         """``UPDATE t SET col = expr, ... WHERE predicate`` as one new version.

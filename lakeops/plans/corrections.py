@@ -9,12 +9,14 @@ Applied ids are recorded next to the table, so a rerun applies nothing twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeops.functions.expressions import station_text
-from lakeops.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
+from lakeops.operators.joins import lookup_join
 from lakeops.operators.versioned import VersionedTable
 
 CORRECTABLE_COLUMNS = ("tempAvg", "tempMax", "tempMin", "precipitation", "snowfall", "snowDepth")
@@ -25,13 +27,11 @@ REASONS = ("bad_column", "bad_op", "missing_value", "missing_date", "no_reading"
 def _reading_keys_for(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """Distinct (station text, date) of readings that some request names.
 
-    The requests' keys are the small side: broadcast when a count proves them small,
-    so the readings are filtered where they are read and never shuffled whole.
+    The requests' keys are the small side: Spark broadcasts them while their size allows,
+    and the readings are then filtered where they are read.
     """
     wanted = requests.select("station_id", "date").where(F.col("date").isNotNull()).distinct()
     rows = readings.select(station_text("station_id").alias("station_id"), "date")
-    if wanted.count() <= DEFAULT_MAX_BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
     return rows.join(wanted, on=["station_id", "date"], how="left_semi").distinct()
 
 
@@ -124,25 +124,35 @@ def merge_corrections(table: VersionedTable, corrections: DataFrame, rejected_pa
     applied requests are appended to ``<table>/applied``. Requests already applied
     are skipped, so rerunning the same batch commits nothing. Only the data files
     holding a corrected station-day are rewritten.
+
+    The ids are written before the commit, with the name of its data folder, and count
+    only if a version has that folder: a run that stops anywhere between the two can be
+    repeated without applying a request twice or losing one.
     """
     spark = corrections.sparkSession
     applied_path = f"{table.location}/applied"
     try:
-        done = spark.read.schema("correction_id long, snapshot_id long").parquet(applied_path)
+        tried = spark.read.schema("correction_id long, folder string").parquet(applied_path)
+        committed = table.history().select(F.element_at(F.split("path", "/"), -1).alias("folder"))
+        done = tried.join(committed, on="folder", how="left_semi")
         corrections = corrections.join(done.select("correction_id"), on="correction_id", how="left_anti")
     except AnalysisException:
         pass
     current = table.read()
     classified = classify_requests(current, corrections).cache()
     try:
-        classified.where(F.col("reason").isNotNull()).write.mode("append").parquet(rejected_path)
+        rejected = classified.where(F.col("reason").isNotNull())
+        try:
+            known = spark.read.schema("correction_id long").parquet(rejected_path)
+            rejected = rejected.join(known, on="correction_id", how="left_anti").select(*rejected.columns)
+        except AnalysisException:
+            pass
+        rejected.write.mode("append").parquet(rejected_path)
         applicable = classified.where(F.col("reason").isNull()).drop("reason")
         if applicable.isEmpty():
             return None
-        changes = cell_changes(applicable).cache()
+        changes = cell_changes(applicable)
         keys = changes.select("station_id", "date")
-        if keys.count() <= DEFAULT_MAX_BROADCAST_ROWS:
-            keys = F.broadcast(keys)
 
         def touched(rows: DataFrame) -> DataFrame:
             named = rows.withColumn("_station", station_text("station_id"))
@@ -150,11 +160,9 @@ def merge_corrections(table: VersionedTable, corrections: DataFrame, rejected_pa
                 keys.withColumnRenamed("station_id", "_station"), on=["_station", "date"], how="left_semi"
             )
 
-        snapshot = table.rewrite(touched, lambda rows: apply_cell_changes(rows, changes), "merge")
-        applicable.select("correction_id", F.lit(snapshot).cast("long").alias("snapshot_id")).write.mode(
-            "append"
-        ).parquet(applied_path)
-        return snapshot
+        folder = f"merge-{uuid.uuid4().hex}"
+        applicable.select("correction_id", F.lit(folder).alias("folder")).write.mode("append").parquet(applied_path)
+        return table.rewrite(touched, lambda rows: apply_cell_changes(rows, changes), "merge", folder)
     finally:
         classified.unpersist()
 

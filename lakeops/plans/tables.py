@@ -22,8 +22,6 @@ from lakeops.plans.weather import (
     COLD_FIX_DELTA,
     COLD_FIX_STATION,
     EXTREME_COLD_LIMIT,
-    SPAN_END,
-    SPAN_START,
     extreme_cold,
     readings_dedup,
 )
@@ -93,11 +91,11 @@ def run_cold_correction(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_table_create_or_replace(spark: SparkSession, base: str) -> DataFrame:
-    """Create the table from one range, then replace it with the standard range."""
+    """Create the table from its readings without rain, then replace it with all dated ones."""
     table = VersionedTable(spark, fresh_location(spark, "readings-range"))
     readings = _readings(spark, base)
-    table.create_or_replace(readings.where(F.col("date") == SPAN_START))
-    table.create_or_replace(readings.where(F.col("date").between(SPAN_START, SPAN_END)))
+    table.create_or_replace(readings.where(F.col("date").isNotNull() & (F.col("precipitation") == 0)))
+    table.create_or_replace(readings.where(F.col("date").isNotNull()))
     return table.read()
 
 

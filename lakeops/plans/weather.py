@@ -43,8 +43,6 @@ COLD_FIX_DATE = "1997-07-27"
 COLD_FIX_DELTA = 10
 
 # The span the readings cover; used as the default reporting range.
-SPAN_START = dt.date(1995, 1, 1)
-SPAN_END = dt.date(2024, 12, 31)
 
 MEASURE_COLUMNS = ("tempAvg", "tempMax", "tempMin", "precipitation", "snowfall", "snowDepth")
 
@@ -103,13 +101,18 @@ def sample_row(readings: DataFrame) -> DataFrame:
 
 
 # -- station reports ------------------------------------------------------------------
-def rain_days_by_station(readings: DataFrame, start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> DataFrame:
-    """Rows, rainy rows and rainy dates per station over ``start``..``end`` inclusive.
+def rain_days_by_station(readings: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Rows, rainy rows and rainy dates per station over ``start``..``end`` inclusive, by
+    default over all dates.
 
     Distinct rainy dates are counted on the station-day grain (first aggregation),
     so no distinct-count state per station is needed.
     """
-    rows = keyed_readings(readings).where(F.col("date").between(start, end))
+    rows = keyed_readings(readings)
+    if start is not None:
+        rows = rows.where(F.col("date") >= start)
+    if end is not None:
+        rows = rows.where(F.col("date") <= end)
     days = rows.groupBy("station", "date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("precipitation") > 0, 1)).alias("rainy_rows"),
@@ -438,11 +441,14 @@ def approx_temp_percentiles(readings: DataFrame, accuracy: int = 10_000) -> Data
 
 
 def readings_sample(readings: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """Bernoulli sample: each row (each copy separately) kept with probability ``fraction``.
+    """Bernoulli sample of a table read from Parquet: each row (each copy separately) is
+    kept with probability ``fraction``.
 
-    Reproducible for the same seed over the same input files.
+    A row's place in its file decides, with the seed, so the same files give the same
+    rows however Spark splits them.
     """
-    return readings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    return readings.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
 # -- run on a folder of tables ------------------------------------------------------------

@@ -70,7 +70,7 @@ def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | s
 def land_dataset(
     df: DataFrame,
     target: str,
-    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
     store: ObjectStore | None = None,
 ) -> DataFrame:
     """Land ``df`` as Parquet at ``target``, replacing what was there, and read it back.
@@ -80,13 +80,12 @@ def land_dataset(
     new content replaces the old one for every reader at once, a failed landing
     leaves the previous content in place, and nothing is ever deleted. Reading back
     uses the input's schema, so an empty input (which writes no data files) still
-    yields a table with the right columns, and partition columns come back with
-    their original types and in their stored order.
+    yields a table with the right columns.
     """
     from lakeops.operators.versioned import VersionedTable
 
     table = VersionedTable(df.sparkSession, target, store.options() if store is not None else None)
-    table.create_or_replace(df, partition_by=partition_by)
+    table.create_or_replace(df, sort_by=sort_by)
     return read_landed(df.sparkSession, target, df.schema, store).select(*df.columns)
 
 

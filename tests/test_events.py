@@ -39,13 +39,13 @@ def test_one_row_per_event_id_from_first_arrival(spark, odd, fn):
                           "event_time", "ingested_at", "props"]
 
 
-def test_enrichment_survives_hot_key_split(spark, odd):
-    """Forcing the split plan (no broadcast) gives the same rows."""
+def test_enrichment_without_broadcast(spark, odd):
+    """A shuffled join gives the same rows."""
     from lakeops.operators.attributes import enrich
     from lakeops.functions.expressions import entity_key
     ev = spark.read.parquet(f"{odd}/app_events.parquet").select("event_id", "user_id", "amount")
     prof = spark.read.parquet(f"{odd}/profiles.parquet")
-    a = enrich(ev, prof, entity_key("user:", "user_id"), ["country", "segment"], max_broadcast_rows=0)
+    a = enrich(ev, prof.hint("merge"), entity_key("user:", "user_id"), ["country", "segment"])
     assert_same(a, duck(odd), events_sql.ENRICH_EVENTS_SQL)
 
 

@@ -2,6 +2,7 @@ import datetime as dt
 import logging
 
 from lakeops.jobs import cold_correction, dataset_profile, rain_days
+from lakeops.operators.versioned import VersionedTable
 from lakeops.sources.parquet import ObjectStore
 
 
@@ -30,7 +31,19 @@ def test_profile_and_correction_jobs(spark, odd, tmp_path, caplog):
     assert "Columns len: 16" in caplog.text and "Field 16: loaded_at timestamp" in caplog.text
     cold_correction.main(["--path", f"{odd}/readings.parquet", "--table", str(tmp_path / "t"),
                           "--station", "AYZ00000001", "--date", "2014-07-21", "--delta", "10"])
-    assert "First version data:" in caplog.text
+    assert "corrected version: " in caplog.text
+
+
+def test_correction_job_changes_one_reading_of_many(spark, tmp_path):
+    rows = [(bytearray(b"AYM00000001"), dt.date(1990, 1, 1) + dt.timedelta(i), -900 - i % 50, dt.datetime(2024, 1, 1)) for i in range(10_500)]
+    path, location = str(tmp_path / "w"), str(tmp_path / "cold table")
+    spark.createDataFrame(rows, "station_id binary, date date, tempAvg int, loaded_at timestamp").write.parquet(path)
+    cold_correction.main(["--path", path, "--table", location, "--station", "AYM00000001", "--date", "1990-01-03", "--delta", "10"])
+    table = VersionedTable(spark, location)
+    first, second = (table.read(v) for v in (1, 2))
+    assert first.count() == second.count() == 10_500
+    (before,), (after,) = first.exceptAll(second).select("tempAvg").collect(), second.exceptAll(first).select("tempAvg").collect()
+    assert (before.tempAvg, after.tempAvg) == (-902, -892)
 
 
 def test_object_store_secret_stays_out_of_repr():

@@ -184,7 +184,7 @@ def test_jobs_agree_with_ansi_on_and_off(spark, ansi, tmp_path):
                    "user:99999999999999999999": (None, None), "user:010": (10, None)}
 
 
-def test_lookup_join_splits_a_hot_key_and_keeps_every_row(spark):
+def test_lookup_join_keeps_every_row_and_reads_the_facts_once(spark):
     from lakeops.operators.joins import hot_keys, lookup_join
     # made-up facts: key 0 holds a third of the rows, NULL keys a tenth
     facts = spark.range(30_000).select(
@@ -194,8 +194,12 @@ def test_lookup_join_splits_a_hot_key_and_keeps_every_row(spark):
     )
     dim = spark.range(0, 997, 2).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
     assert 0 in [r["k"] for r in hot_keys(facts, "k", share=0.05, sample_fraction=0.2).collect()]
-    split = lookup_join(facts, dim, "k", max_broadcast_rows=0, hot_share=0.05, sample_fraction=0.2)
     broadcast = lookup_join(facts, dim, "k")
+    split = lookup_join(facts, dim.hint("merge"), "k")
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Range (0, 30000") == 1
+    keys = split._jdf.queryExecution().optimizedPlan().toString()
+    assert "_part" in next(line for line in keys.splitlines() if "Join" in line)
     assert split.count() == facts.count() == broadcast.count()
     assert sorted(split.collect()) == sorted(broadcast.collect())
     assert split.where("k = 0 and v = 0").count() == facts.where("k = 0").count() > 10_000
@@ -206,7 +210,7 @@ def test_lookup_join_split_works_for_struct_keys(spark):
     facts = spark.range(3000).select(F.struct((F.col("id") % 3).alias("a"), F.lit("x").alias("b")).alias("k"), "id")
     dim = spark.range(2).select(F.struct(F.col("id").alias("a"), F.lit("x").alias("b")).alias("k"),
                                 (F.col("id") * 10).alias("v"))
-    out = lookup_join(facts, dim, "k", max_broadcast_rows=0, sample_fraction=1.0)
+    out = lookup_join(facts, dim.hint("merge"), "k")
     counts = {r["v"]: r["count"] for r in out.groupBy("v").count().collect()}
     assert counts == {0: 1000, 10: 1000, None: 1000}
 

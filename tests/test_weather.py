@@ -65,7 +65,7 @@ def test_land_dataset_replaces_and_keeps_schema_when_empty(spark, odd, tmp_path)
     land_dataset(src, target)
     again = land_dataset(src, target)
     assert again.count() == src.count()
-    empty = land_dataset(src.limit(0), target, partition_by=["weatherType"])
+    empty = land_dataset(src.limit(0), target, sort_by=["weatherType"])
     assert empty.count() == 0 and empty.schema == src.schema
 
 
