@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeops.llm.words import text_blocks
 
 CACHED_RUNS = 300_000
+# The more words a block has, the more of them each step of the trees serves.
+BLOCK_BYTES = 1 << 20
 # Characters that str.split() takes for white space although Unicode does not.
 SEPARATOR_CONTROLS = regex.compile("[\x1c-\x1f]")
 NONE = 1 << 62
@@ -193,7 +195,7 @@ def _encoder(definition) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(definition.value)
         for batch in batches:
-            for block in text_blocks(batch, "text"):
+            for block in text_blocks(batch, "text", BLOCK_BYTES):
                 ids = encoder.encode([t or "" for t in block.column("text").to_pylist()])
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))

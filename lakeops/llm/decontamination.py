@@ -90,8 +90,8 @@ class ItemIndex:
             for shift in range(0, 64, BLOCK_BITS):
                 values = (((prints >> np.uint64(shift)) & np.uint64(0xFFFF))[:, None] ^ flips).ravel().astype(np.int64)
                 order = np.argsort(values, kind="stable")
-                heads = np.searchsorted(values[order], np.arange((1 << BLOCK_BITS) + 1))
-                tables.append((np.diff(heads), heads[:-1], order // len(flips)))
+                heads = np.searchsorted(values[order], np.arange((1 << BLOCK_BITS) + 1)).astype(np.int32)
+                tables.append((np.diff(heads) > 0, heads, (order // len(flips)).astype(np.int32)))
             self.lengths[length] = (prints, item, at, tables)
 
     def candidates(self, text: Words) -> set[tuple[int, int, int, int]]:
@@ -102,13 +102,13 @@ class ItemIndex:
             windows = simhashes(sums, length)
             blocks = windows.view("<u2").reshape(-1, 4)
             known = np.zeros(len(windows), bool)
-            for b, (counts, _, _) in enumerate(tables):
-                known |= (counts > 0)[blocks[:, b].astype(np.intp)]
+            for b, (filled, _, _) in enumerate(tables):
+                known |= filled[blocks[:, b]]
             places = np.flatnonzero(known)
             places = places[left[places] >= length]
-            for b, (counts, heads, rows) in enumerate(tables):
-                values = blocks[places, b]
-                n = counts[values]
+            for b, (_, heads, rows) in enumerate(tables):
+                values = blocks[places, b].astype(np.intp)
+                n = heads[values + 1] - heads[values]
                 nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                 entry = rows[np.repeat(heads[values], n) + nth]
                 word = np.repeat(places, n)

@@ -140,10 +140,9 @@ def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataF
     """The documents that score at least ``least``, with all their columns, unchanged."""
     measure = _measurer(model)
 
-    @F.pandas_udf("double")
-    def score(texts):
-        batch = pa.record_batch([pa.array(texts, pa.string())], ["text"])
-        return next(measure(iter([batch]))).column("score").to_pandas()
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return next(measure(iter([pa.record_batch([texts], ["text"])]))).column("score")
 
     return docs.where(score("text") >= least)
 

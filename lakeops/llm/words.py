@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 SHINGLE_WORDS = 5
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
