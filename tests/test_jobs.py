@@ -1,7 +1,7 @@
 import datetime as dt
 import logging
 
-from lakeops.jobs import cold_correction, dataset_profile, rain_days
+from lakeops.jobs import cold_correction, dataset_profile, enrich_events, rain_days
 from lakeops.operators.versioned import VersionedTable
 from lakeops.sources.parquet import ObjectStore
 
@@ -50,3 +50,15 @@ def test_object_store_secret_stays_out_of_repr():
     s = ObjectStore("http://store:9000", "made-up-access", "made-up-secret")  # invented credentials
     assert "made-up-secret" not in repr(s)
     assert s.options()["fs.s3a.secret.key"] == "made-up-secret"
+
+
+def test_enrichment_job_commits_every_event_once(spark, tmp_path):
+    events, store, output = (str(tmp_path / name) for name in ("events", "store", "enriched"))
+    users = [1, 1, 2, 3, None]
+    spark.createDataFrame([(i, u, 1.5 * i) for i, u in enumerate(users)], "event_id long, user_id long, amount double").write.parquet(events)
+    profiles = [("user:1", {"country": "FR", "segment": "pro"}), ("user:2", {"country": "DE"})]
+    spark.createDataFrame(profiles, "key string, attrs map<string,string>").write.parquet(store)
+    for _ in range(2):
+        enrich_events.main(["--events", events, "--store", store, "--output", output])
+    rows = VersionedTable(spark, output).read().select("event_id", "country", "segment").collect()
+    assert sorted(map(tuple, rows)) == [(0, "FR", "pro"), (1, "FR", "pro"), (2, "DE", None), (3, None, None), (4, None, None)]

@@ -113,3 +113,15 @@ def test_landing_again_keeps_earlier_content_readable(spark, odd, tmp_path):
     land_dataset(src, target)
     assert read_landed(spark, target).count() == src.count()
     assert VersionedTable(spark, target).read(1).count() == 10
+
+
+def test_quarantine_tables_share_out_all_rows(spark, odd, tmp_path):
+    readings = spark.read.parquet(f"{odd}/readings.parquet")
+    clean, faulty = str(tmp_path / "clean"), str(tmp_path / "faulty")
+    weather.write_quarantine(readings, clean, faulty)
+    clean, faulty = spark.read.parquet(clean), spark.read.parquet(faulty)
+    assert clean.columns == readings.columns
+    assert weather.quarantine_reason(clean).where("reason is not null").isEmpty()
+    assert not faulty.isEmpty() and faulty.where("reason is null").isEmpty()
+    assert clean.unionByName(faulty.drop("reason")).exceptAll(readings).isEmpty()
+    assert clean.count() + faulty.count() == readings.count()
