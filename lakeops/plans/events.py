@@ -78,27 +78,31 @@ def user_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     gap = gap_minutes * 60 * 1_000_000
     buckets = (
         events.where(F.col("user_id").isNotNull())
-        .withColumn("_us", F.unix_micros("event_time"))
-        .groupBy("user_id", F.floor(F.col("_us") / F.lit(gap)).alias("_bucket"))
+        .groupBy("user_id", F.floor(F.unix_micros("event_time") / F.lit(gap)).alias("_bucket"))
         .agg(
-            F.min("_us").alias("_first"),
-            F.max("_us").alias("_last"),
-            F.min("event_time").alias("_first_t"),
-            F.max("event_time").alias("_last_t"),
-            F.count(F.lit(1)).alias("_events"),
-            F.sum("amount").alias("_amount"),
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
+            F.count(F.lit(1)).alias("events"),
+            F.sum("amount").alias("amount_sum"),
         )
     )
-    w = Window.partitionBy("user_id").orderBy("_bucket")
-    starts = (F.lag("_last").over(w).isNull()) | (F.col("_first") - F.lag("_last").over(w) > gap)
-    numbered = buckets.withColumn("_new", starts.cast("int")).withColumn(
-        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return join_sessions(buckets.drop("_bucket"), gap_minutes)
+
+
+def join_sessions(sessions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Join a user's sessions that overlap or lie at most ``gap_minutes`` apart."""
+    by_start = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    silence = F.unix_micros("session_start") - F.unix_micros(reached)
+    starts = reached.isNull() | (silence > gap_minutes * 60 * 1_000_000)
+    numbered = sessions.withColumn("_new", starts.cast("int")).withColumn(
+        "_session", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     return numbered.groupBy("user_id", "_session").agg(
-        F.min("_first_t").alias("session_start"),
-        F.max("_last_t").alias("session_end"),
-        F.sum("_events").alias("events"),
-        F.sum("_amount").alias("amount_sum"),
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.sum("amount_sum").alias("amount_sum"),
     ).drop("_session")
 
 

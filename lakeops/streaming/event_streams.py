@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    DateType,
+    BooleanType,
     DoubleType,
     LongType,
     StringType,
@@ -18,16 +17,15 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from lakeops.functions.expressions import utc_date
 from lakeops.operators.dedup import earliest_per_key
 from lakeops.sources.schemas import APP_EVENTS_SCHEMA
 from lakeops.operators.attributes import enrich_by_user
+from lakeops.plans.events import SESSION_GAP_MINUTES, join_sessions, user_sessions
 from lakeops.streaming.sinks import (
     arrivals,
-    attempt_folder,
     changelog_writer,
-    commit_attempt,
     committed_writer,
+    last_batch,
     latest_state,
     read_committed,
     start,
@@ -36,15 +34,7 @@ from lakeops.streaming.sinks import (
 ENRICH_FIELDS = ("country", "segment")
 REDELIVERY_WINDOW = dt.timedelta(days=3)
 LATENESS = "14 days"
-
-SEEN_SCHEMA = StructType(
-    [
-        StructField("event_id", LongType()),
-        StructField("day", DateType()),
-        StructField("batch_id", LongType()),
-        StructField("attempt", StringType()),
-    ]
-)
+SESSION_LATENESS = dt.timedelta(days=14)
 
 WINDOW_REVENUE_SCHEMA = StructType(
     [
@@ -57,14 +47,6 @@ WINDOW_REVENUE_SCHEMA = StructType(
 )
 
 
-def _seen_ids(spark: SparkSession, seen_dir: str, since_day: dt.date, before_batch: int) -> DataFrame | None:
-    try:
-        seen = spark.read.schema(SEEN_SCHEMA).option("basePath", seen_dir).parquet(seen_dir)
-    except AnalysisException:
-        return None
-    return seen.where((F.col("day") >= F.lit(since_day)) & (F.col("batch_id") < before_batch)).select("event_id")
-
-
 def dedup_events(
     spark: SparkSession,
     raw_dir: str,
@@ -77,40 +59,27 @@ def dedup_events(
     """Pass each event id on once: its earliest-arriving copy.
 
     Each micro-batch keeps the earliest copy per id (combined map-side), drops ids
-    already passed on by earlier batches, and writes the rest. Passed ids are the
-    job's state: a table under the checkpoint folder, partitioned by the day of first
-    arrival. A batch only consults the days within ``redelivery`` of its earliest
-    arrival, since later copies arrive within that window; older days are never read
-    again. Writes never overwrite: each attempt at a batch goes to folders of its
-    own and is then recorded in ``<sink>/_committed``; a replay after a restart
-    computes the same rows (it only consults earlier batches), and readers take one
-    committed attempt per batch (:func:`read_deduped`).
+    already passed on by earlier batches, and writes the rest. The sink itself is the
+    job's memory: a batch looks up the ids that arrived within ``redelivery`` of its own
+    earliest arrival, since later copies arrive within that window. The sink is in
+    arrival order, so the scan skips older row groups by their statistics. Writes are
+    committed attempts (:func:`read_deduped`); a replay after a restart computes the
+    same rows, because it only looks at earlier batches.
     """
-    seen_dir = f"{checkpoint_dir.rstrip('/')}/seen_ids"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        first = earliest_per_key(batch, ["event_id"], ["ingested_at"])
-        earliest = first.agg(F.min("ingested_at")).first()[0]
+        earliest = batch.agg(F.min(F.unix_micros("ingested_at"))).first()[0]
         if earliest is None:
             return
-        since = (earliest - redelivery).date() - dt.timedelta(days=1)
-        seen = _seen_ids(session, seen_dir, since, batch_id)
-        fresh = first if seen is None else first.join(seen, on="event_id", how="left_anti")
-        out = attempt_folder(sink_dir, batch_id)
-        attempt = out.rsplit("attempt=", 1)[1]
-        fresh.write.parquet(out)
-        passed = session.read.schema(APP_EVENTS_SCHEMA).parquet(out)
-        (
-            passed.select(
-                "event_id", utc_date("ingested_at").alias("day"),
-                F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"),
-            )
-            .write.mode("append")
-            .partitionBy("day", "batch_id", "attempt")
-            .parquet(seen_dir)
-        )
-        commit_attempt(session, sink_dir, batch_id, attempt)
+        since = F.timestamp_micros(F.lit(earliest - redelivery // dt.timedelta(microseconds=1)))
+        recent = (F.col("batch_id") < batch_id) & (F.col("ingested_at") >= since)
+        seen = read_committed(session, sink_dir, APP_EVENTS_SCHEMA, recent).select("event_id")
+
+        def fresh(rows: DataFrame) -> DataFrame:
+            return earliest_per_key(rows, ["event_id"], ["ingested_at"]).join(seen, on="event_id", how="left_anti")
+
+        committed_writer(sink_dir, fresh)(batch, batch_id)
 
     stream = arrivals(spark, raw_dir, APP_EVENTS_SCHEMA, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(step)
@@ -206,3 +175,66 @@ def read_enriched(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def current_hourly_revenue(spark: SparkSession, changelog_dir: str) -> DataFrame:
     return latest_state(spark, changelog_dir, WINDOW_REVENUE_SCHEMA, ["window_start", "currency"])
+
+
+SESSION_SCHEMA = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("session_start", TimestampType()),
+        StructField("session_end", TimestampType()),
+        StructField("events", LongType()),
+        StructField("amount_sum", DoubleType()),
+        StructField("open", BooleanType()),
+    ]
+)
+
+
+def sessionize_events(
+    spark: SparkSession,
+    raw_dir: str,
+    sink_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    lateness: dt.timedelta = SESSION_LATENESS,
+    gap_minutes: int = SESSION_GAP_MINUTES,
+) -> StreamingQuery:
+    """Sessions per user, ended by more than ``gap_minutes`` of silence.
+
+    Each micro-batch is reduced to sessions of its own, which are joined with the open
+    ones of the batch before. A session stays open while an event at most ``lateness``
+    older than the newest one could still extend it or join it to another; after that
+    it is written a last time and leaves the state. Events without user or time and
+    events beyond the allowance are left out. Open sessions travel in the sink's
+    committed attempts, so a replayed batch starts from the same state. Spark's own
+    session windows cannot report sessions before they close.
+    """
+    allowance = lateness // dt.timedelta(microseconds=1)
+    gap = gap_minutes * 60 * 1_000_000
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        time = F.unix_micros("event_time")
+        is_open = F.col("open") & (F.col("batch_id") == batch_id - 1)
+        before = read_committed(batch.sparkSession, sink_dir, SESSION_SCHEMA, is_open).drop("open")
+        known = before.agg(F.max(F.unix_micros("session_end"))).first()[0]
+        events = batch.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        if known is not None:
+            events = events.where(time >= known - allowance)
+        newest = max(known or 0, events.agg(F.max(time)).first()[0] or 0)
+        still_open = F.unix_micros("session_end") >= newest - allowance - gap
+
+        def sessions(rows: DataFrame) -> DataFrame:
+            found = before.unionByName(user_sessions(rows, gap_minutes))
+            return join_sessions(found, gap_minutes).withColumn("open", still_open)
+
+        committed_writer(sink_dir, sessions)(events, batch_id)
+
+    stream = arrivals(spark, raw_dir, APP_EVENTS_SCHEMA, max_files_per_trigger)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(step)
+    return start(writer, trigger)
+
+
+def read_sessions(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """All closed sessions, and those still open after the newest batch."""
+    current = ~F.col("open") | (F.col("batch_id") == F.lit(last_batch(spark, sink_dir)))
+    return read_committed(spark, sink_dir, SESSION_SCHEMA, current).drop("open")

@@ -14,7 +14,7 @@ import uuid
 from typing import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,14 +92,26 @@ def committed_writer(path: str, transform: Callable[[DataFrame], DataFrame]) ->
     return write
 
 
-def read_committed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest committed micro-batch; None before the first."""
+    try:
+        committed = spark.read.schema(COMMITTED_SCHEMA).parquet(f"{path.rstrip('/')}/_committed")
+    except AnalysisException:
+        return None
+    return committed.agg(F.max("batch_id")).first()[0]
+
+
+def read_committed(spark: SparkSession, path: str, schema: StructType, where: Column | None = None) -> DataFrame:
     """Rows of one committed attempt per micro-batch (a batch replayed after a restart
-    may have committed twice with the same rows; the first attempt id is taken)."""
+    may have committed twice with the same rows; the first attempt id is taken).
+    ``where`` may also test ``batch_id``, which skips the other batches' folders."""
     full = StructType(list(schema.fields)).add("batch_id", "long").add("attempt", "string")
     try:
         committed = spark.read.schema(COMMITTED_SCHEMA).parquet(f"{path.rstrip('/')}/_committed")
         rows = spark.read.schema(full).option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*")
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    if where is not None:
+        rows = rows.where(where)
     chosen = committed.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return rows.join(chosen, on=["batch_id", "attempt"], how="left_semi").select(*schema.fieldNames())
