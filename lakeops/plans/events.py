@@ -106,6 +106,22 @@ def join_sessions(sessions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
     ).drop("_session")
 
 
+def monthly_cohort_retention(events: DataFrame) -> DataFrame:
+    """Share of the users who started in one month that is active in each later month.
+
+    Each user is reduced to their set of active months before anything is counted.
+    """
+    month = F.trunc(utc_date("event_time"), "month")
+    users = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.collect_set(month).alias("_months"))
+    active = users.select(F.array_min("_months").alias("cohort_month"), F.explode("_months").alias("_month"))
+    since = F.months_between("_month", "cohort_month").cast("int").alias("months_since")
+    counts = active.groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("active_users"))
+    size = F.max("active_users").over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month", "months_since", size.alias("cohort_size"), "active_users", (F.col("active_users") / size).alias("retention")
+    )
+
+
 def daily_revenue_by_currency(events: DataFrame) -> DataFrame:
     purchases = F.coalesce(F.sum(_amount_of("purchase")), F.lit(0.0))
     refunds = F.coalesce(F.sum(_amount_of("refund")), F.lit(0.0))
@@ -363,6 +379,10 @@ def run_user_sessions(spark: SparkSession, base: str) -> DataFrame:
     return user_sessions(_events(spark, base))
 
 
+def run_monthly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return monthly_cohort_retention(_events(spark, base))
+
+
 def run_daily_revenue_by_currency(spark: SparkSession, base: str) -> DataFrame:
     return daily_revenue_by_currency(_events(spark, base))
 

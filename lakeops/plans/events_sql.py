@@ -31,6 +31,16 @@ SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end
 FROM s GROUP BY user_id, sid
 """
 
+MONTHLY_COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', timezone('UTC', event_time))::DATE AS month
+           FROM app_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, datediff('month', cohort_month, month)::INT AS months_since, cohort_size,
+       count(*) AS active_users, count(*) / cohort_size AS retention
+FROM m JOIN c USING (user_id) JOIN s USING (cohort_month) GROUP BY cohort_month, month, cohort_size
+"""
+
 DAILY_REVENUE_BY_CURRENCY_SQL = """
 SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, currency,
        coalesce(sum(amount) FILTER (WHERE event_type = 'purchase'), 0) AS purchases,

@@ -8,6 +8,7 @@ CASES = [
     ("run_daily_user_activity", "DAILY_USER_ACTIVITY_SQL"),
     ("run_top_spenders", "TOP_SPENDERS_SQL"),
     ("run_user_sessions", "USER_SESSIONS_SQL"),
+    ("run_monthly_cohort_retention", "MONTHLY_COHORT_RETENTION_SQL"),
     ("run_daily_revenue_by_currency", "DAILY_REVENUE_BY_CURRENCY_SQL"),
     ("run_late_arrival_profile", "LATE_ARRIVAL_PROFILE_SQL"),
     ("run_first_purchase_per_user", "FIRST_PURCHASE_PER_USER_SQL"),
