@@ -2,7 +2,9 @@
 
 A HyperLogLog sketch per line counts the distinct sites it appears on; sketches merge
 as they are aggregated, so a line on every page costs no more than a rare one. Lines
-whose estimate is near the threshold are counted exactly. A line found to be
+whose estimate is near the threshold are counted exactly. Short lines can be alike by
+chance, so many sites must have them; a passage of ``LONG_WORDS`` words or more is a copy
+wherever it appears, so few sites are enough. A line found to be
 boilerplate stays in its first document (smallest doc_id) and goes from all others,
 so no text is lost altogether.
 """
@@ -13,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_SITES = 10
+LONG_MIN_SITES = 3
+LONG_WORDS = 50
 MIN_WORDS = 3
 NEAR = 0.15
 SKETCH_LOG_SIZE = 10
@@ -24,6 +28,10 @@ def _line_hash(line: Column) -> Column:
     return F.when(F.size(F.split(trimmed, r"\s+", MIN_WORDS)) >= MIN_WORDS, F.xxhash64(trimmed))
 
 
+def _is_long(line: Column) -> Column:
+    return line.rlike(rf"^\s*+(?:\S++\s++){{{LONG_WORDS - 1}}}\S")
+
+
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
     return docs.select("doc_id", F.coalesce(F.col(site), F.lit("")).alias("site"), F.explode(hashes).alias("line")).where(
@@ -32,23 +40,32 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
 
 
 def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
-    """One row (line, keeper) per line hash found on at least ``min_sites`` sites;
-    keeper is the smallest doc_id with the line."""
+    """One row (line, keeper) per line hash found on at least ``min_sites`` sites, or
+    ``LONG_MIN_SITES`` if that is less and the line is long; keeper is the smallest
+    doc_id with the line."""
     lines = _lines(docs, site)
-    spread = lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE))).alias("sites"), F.min("doc_id").alias("keeper")
+    marked = F.transform(F.split("text", "\n"), lambda line: F.struct(_line_hash(line).alias("line"), _is_long(line).alias("long")))
+    spread = (
+        docs.select("doc_id", F.coalesce(F.col(site), F.lit("")).alias("site"), F.inline(marked))
+        .where("line is not null")
+        .groupBy("line")
+        .agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE))).alias("sites"),
+            F.min("doc_id").alias("keeper"),
+            F.when(F.max("long"), min(LONG_MIN_SITES, min_sites)).otherwise(min_sites).alias("needed"),
+        )
     )
-    spread = spread.where(F.col("sites") >= min_sites * (1 - NEAR)).checkpoint()
-    clear = F.col("sites") > min_sites * (1 + NEAR)
-    unsure = spread.where(~clear).select("line", "keeper")
+    spread = spread.where(F.col("sites") >= F.col("needed") * (1 - NEAR)).checkpoint()
+    clear = F.col("sites") > F.col("needed") * (1 + NEAR)
+    unsure = spread.where(~clear).select("line", "keeper", "needed")
     exact = (
         lines.join(unsure, "line")
-        .groupBy("line", "keeper", "site")
+        .groupBy("line", "keeper", "needed", "site")
         .agg(F.lit(1).alias("one"))
-        .groupBy("line", "keeper")
+        .groupBy("line", "keeper", "needed")
         .agg(F.count("one").alias("sites"))
     )
-    return spread.where(clear).select("line", "keeper").unionByName(exact.where(F.col("sites") >= min_sites).select("line", "keeper"))
+    return spread.where(clear).select("line", "keeper").unionByName(exact.where("sites >= needed").select("line", "keeper"))
 
 
 def drop_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:

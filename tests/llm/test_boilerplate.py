@@ -22,6 +22,16 @@ def test_exact_counts_decide_near_the_threshold(documents):
         assert boilerplate_lines(documents(rows), min_sites=40).count() == (sites >= 40)
 
 
+def test_long_passages_need_few_sites(documents):
+    long, shorter = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 50), ("b", 49)))
+    rows = [(i, f"Page {i} begins\n{long}\n{shorter}", f"site{i % 3}") for i in range(6)]
+    rows += [(10 + i, "On two sites " + long, f"site{i % 2}") for i in range(6)]
+    out = {r.doc_id: r.text for r in drop_boilerplate(documents(rows)).collect()}
+    assert out[0] == rows[0][1]
+    assert all(out[i] == f"Page {i} begins\n{shorter}" for i in range(1, 6))
+    assert all(out[i] == text for i, text, _ in rows[6:])
+
+
 def test_odd_rows(odd_rows):
     out = drop_boilerplate(odd_rows, min_sites=1)
     assert out.columns == [*odd_rows.columns, "removed_lines"]
