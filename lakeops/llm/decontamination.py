@@ -7,9 +7,9 @@ than eight differing bits spread over four blocks, some block holds at most one.
 candidates are then compared exactly, by the five-word shingles they have in common,
 weighted by how often each occurs.
 
-Window lengths follow a ladder, so one pass serves all items of similar length: an
-item is fingerprinted over windows of the ladder's next shorter length, at its head,
-its tail and, if it is longer than the largest window, in between.
+An item is fingerprinted over several windows side by side, one more than the edits of
+a quote that is still similar enough can touch, so that one of them is always quoted
+unchanged. Window lengths follow a ladder, so one pass serves all items of similar length.
 """
 
 from __future__ import annotations
@@ -44,6 +44,18 @@ def window_length(n_words: int) -> int:
     return length
 
 
+def window_count(n_words: int) -> int:
+    """One more than the windows that edits can touch in a quote of ``n_words`` words
+    with a similarity of ``MIN_SIMILARITY``.
+
+    Changing the first or last word costs one shingle, any run of words further inside
+    four more than its length; a run of two can touch two windows.
+    """
+    lost = int((n_words - SHINGLE_WORDS + 1) * (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) + 1e-6)
+    runs, rest = divmod(max(lost - 2, 0), SHINGLE_WORDS + 1)
+    return 1 + min(lost, 2) + 2 * runs + rest // SHINGLE_WORDS
+
+
 def lane_sums(hashes: np.ndarray) -> np.ndarray:
     """Running counts of set hash bits, eight one-byte counters to an integer.
 
@@ -77,10 +89,10 @@ class ItemIndex:
         self.shingles = [Counter(_shingles(w)) for _, w in items]
         found = defaultdict(list)
         for item, (_, w) in enumerate(items):
-            length = window_length(len(w))
+            length = window_length(len(w) // window_count(len(w)))
             prints = simhashes(lane_sums(w), length)
-            steps = math.ceil(len(w) / length)
-            for at in sorted({round(i * (len(w) - length) / max(steps - 1, 1)) for i in range(steps)} | {len(w) - length}):
+            steps = len(w) // length
+            for at in sorted({i * (len(w) - length) // max(steps - 1, 1) for i in range(steps)}):
                 found[length].append((prints[at], item, at))
         flips = np.array([0] + [1 << b for b in range(BLOCK_BITS)], np.uint64)
         self.lengths = {}

@@ -1,9 +1,10 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
-from lakeops.llm.decontamination import RADIUS, ItemIndex, benchmark_matches, drop_contaminated
+from lakeops.llm.decontamination import MIN_SIMILARITY, RADIUS, ItemIndex, benchmark_matches, drop_contaminated, weighted_similarity
 from lakeops.llm.words import words
 
 
@@ -29,6 +30,22 @@ def test_planted_items_are_found_and_clean_documents_stay(spark, documents):
     assert {r.doc_id for r in kept.collect()} == set(range(20, 40))
 
 
+def test_edited_quotes_of_every_length_are_found():
+    rng = random.Random(8)
+    for n in range(13, 130):
+        items = [_prose(rng, n).split() for _ in range(12)]
+        index = ItemIndex([(i, words(pa.array([" ".join(item)])).hashes) for i, item in enumerate(items)])
+        texts, expected = [], set()
+        for i, item in enumerate(items):
+            for places in ([0], [n - 1], [0, n - 1], [n // 2], [0, n // 2, n - 1], [n // 3, 2 * n // 3]):
+                quote = ["changed" if at in places else w for at, w in enumerate(item)]
+                texts.append(" ".join([_prose(rng, 9), *quote, _prose(rng, 9)]))
+                a, b = (Counter(zip(*(t[k:] for k in range(5)))) for t in (item, quote))
+                if weighted_similarity(a, b) >= MIN_SIMILARITY:
+                    expected.add((len(texts) - 1, i))
+        assert expected <= {(owner, item) for owner, item, _, _ in index.matches(words(pa.array(texts)))}
+
+
 def test_every_fingerprint_in_radius_is_a_candidate():
     rng = random.Random(6)
     item = words(pa.array([_prose(rng, 60)])).hashes
