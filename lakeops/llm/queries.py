@@ -18,6 +18,7 @@ from lakeops.llm.decontamination import benchmark_matches
 from lakeops.llm.fingerprints import edited_fingerprints
 from lakeops.llm.licenses import license_summary
 from lakeops.llm.near_dedup import near_duplicate_classes
+from lakeops.llm.repeats import cut_repeats
 from lakeops.llm.secrets import secret_summary
 from lakeops.llm.url_rules import default_rules, judge_urls
 from lakeops.session import ensure_checkpoint_dir
@@ -77,6 +78,12 @@ def run_secret_summary(spark: SparkSession, base: str) -> DataFrame:
     return secret_summary(read_table(spark, base, "documents"))
 
 
+def run_repeat_removal(spark: SparkSession, base: str) -> DataFrame:
+    """Words that every document has and loses to earlier documents, and a digest of the rest."""
+    kept = cut_repeats(read_table(spark, base, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:
     """Number of tokens of each document, and digests of its ids and decoded text."""
     return encode_documents(docs, definition).select(

@@ -87,15 +87,19 @@ class Words:
         return Words(mix(total[(left >= k) | first]), np.concatenate([[0], np.cumsum(count)]))
 
 
-def words(texts: pa.Array) -> Words:
-    """Hash the words of an Arrow string column; null texts have no words."""
+def words(texts: pa.Array, is_word: np.ndarray = IS_WORD, byte_value: np.ndarray = BYTE_VALUE) -> Words:
+    """Hash the words of an Arrow string column; null texts have no words.
+
+    ``is_word`` says for each byte whether it belongs to a word, ``byte_value`` gives the
+    number that stands for it; bytes of equal number count as the same letter.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
     first = int(ends[0])
     raw = np.frombuffer(data or b"", np.uint8, int(ends[-1]) - first, first)
     starts = ends - first
-    inside = IS_WORD[raw]
+    inside = is_word[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = starts[:-1][starts[:-1] < len(raw)]
@@ -103,7 +107,7 @@ def words(texts: pa.Array) -> Words:
     stops = inside.copy()
     stops[:-1] &= ~inside[1:] | begins[1:]
     begin, stop = np.flatnonzero(begins), np.flatnonzero(stops)
-    sums = BYTE_VALUE[raw]
+    sums = byte_value[raw]
     sums *= _powers(_STEP, len(raw))
     before = sums[begin]
     np.cumsum(sums, out=sums)
