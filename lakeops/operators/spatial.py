@@ -104,6 +104,22 @@ def nearest_neighbours(
     return out
 
 
+def pairs_within(
+    points: DataFrame, max_km: float, id_col: str = "station_id", lat: str = "latitude", lon: str = "longitude"
+) -> DataFrame:
+    """Every ordered pair of different points at most ``max_km`` apart: (``id_col``,
+    neighbour_id, distance_km). Each pair is found from one of the 27 grid cells around its
+    first point, so only points of adjacent cells are compared."""
+    size = chord_of_km(max_km) * (1 + 1e-9)
+    around = list(itertools.product((-1, 0, 1), repeat=3))
+    placed = _with_xyz(points.select(id_col, lat, lon).distinct(), lat, lon)
+    near = placed.select(id_col, lat, lon, F.explode(_cell(size, offsets=around)).alias("_cell"))
+    far = placed.select(F.col(id_col).alias("neighbour_id"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"), _cell(size).alias("_cell"))
+    pairs = near.join(far, on="_cell").where(F.col(id_col) != F.col("neighbour_id"))
+    distance = haversine_km(lat, lon, "_lat", "_lon").alias("distance_km")
+    return pairs.select(id_col, "neighbour_id", distance).where(F.col("distance_km") <= max_km)
+
+
 def links_within(
     points: DataFrame,
     max_km: float,

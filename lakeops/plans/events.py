@@ -15,7 +15,7 @@ from typing import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeops.functions.expressions import entity_key, utc_date
+from lakeops.functions.expressions import MICROS_PER_HOUR, entity_key, utc_date, utc_hour
 from lakeops.operators.attributes import (
     AttributeClient,
     enrich_as_of,
@@ -329,6 +329,35 @@ def enrich_events_as_of(events: DataFrame, profiles: DataFrame, updates: DataFra
     return enrich_as_of(facts, profiles, updates, ENRICH_FIELDS)
 
 
+def abandoned_carts(events: DataFrame, profiles: DataFrame, within_hours: int = 24) -> DataFrame:
+    """Cart additions that no purchase of the same user followed within ``within_hours``,
+    with the user's country and segment.
+
+    Re-delivered additions count once; additions too close to the latest event to be decided
+    are left out. The next purchase is looked for in two steps that no hot user can
+    overload: among the rows of the same user and hour, and then in the first purchases of
+    the user's following hours, of which there is one row each.
+    """
+    latest = events.agg(F.max(F.unix_micros("event_time"))).first()[0]
+    span = within_hours * MICROS_PER_HOUR
+    rows = events.where(F.col("event_type").isin("add_to_cart", "purchase") & F.col("user_id").isNotNull()).select(
+        F.when(F.col("event_type") == "add_to_cart", F.struct("event_id", "event_time")).alias("addition"),
+        "user_id",
+        F.unix_micros("event_time").alias("at"),
+        utc_hour("event_time").alias("hour"),
+    )
+    purchase = F.when(F.col("addition").isNull(), F.col("at"))
+    later = Window.partitionBy("user_id", "hour").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    same_hour = rows.distinct().withColumn("next", F.min(purchase).over(later)).where(F.col("addition").isNotNull())
+    unanswered = same_hour.where(F.col("next").isNull() & (F.col("at") <= F.lit(latest) - span)).drop("next")
+    hours = rows.groupBy("user_id", "hour").agg(F.min(purchase).alias("first"))
+    following = Window.partitionBy("user_id").orderBy("hour").rangeBetween(1, within_hours)
+    hours = hours.select("user_id", "hour", F.min("first").over(following).alias("next"))
+    abandoned = F.col("next").isNull() | (F.col("next") > F.col("at") + span)
+    carts = unanswered.join(hours, on=["user_id", "hour"]).where(abandoned).select("addition.event_id", "user_id", "addition.event_time")
+    return enrich_by_user(carts, profiles, ENRICH_FIELDS)
+
+
 def refund_ratio_by_segment(events: DataFrame, profiles: DataFrame) -> DataFrame:
     facts = events.select("user_id", "event_type", "amount")
     enriched = enrich_by_user(facts, profiles, ("segment",))
@@ -459,3 +488,7 @@ def run_enrich_events_as_of(spark: SparkSession, base: str) -> DataFrame:
     return enrich_events_as_of(
         _events(spark, base), _profiles(spark, base), read_table(spark, base, "profile_updates")
     )
+
+
+def run_abandoned_carts(spark: SparkSession, base: str) -> DataFrame:
+    return abandoned_carts(_events(spark, base), _profiles(spark, base))

@@ -150,3 +150,16 @@ SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
        currency, count(*)::BIGINT AS events, sum(amount) AS amount_sum
 FROM app_events GROUP BY 1, 2, 3
 """
+
+ABANDONED_CARTS_SQL = """
+WITH a AS (
+  SELECT DISTINCT event_id, user_id, event_time FROM app_events
+  WHERE event_type = 'add_to_cart' AND user_id IS NOT NULL
+    AND event_time <= (SELECT max(event_time) FROM app_events) - INTERVAL 24 HOUR),
+done AS (
+  SELECT DISTINCT a.event_id, a.user_id, a.event_time FROM a JOIN app_events p
+  ON p.user_id = a.user_id AND p.event_type = 'purchase'
+    AND p.event_time >= a.event_time AND p.event_time <= a.event_time + INTERVAL 24 HOUR)
+SELECT o.event_id, o.user_id, o.event_time, s.attrs['country'] AS country, s.attrs['segment'] AS segment
+FROM (SELECT * FROM a EXCEPT SELECT * FROM done) o LEFT JOIN profiles s ON s.key = 'user:' || CAST(o.user_id AS VARCHAR)
+"""

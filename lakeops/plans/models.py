@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeops.operators.runs import day_number
-from lakeops.operators.spatial import nearest_neighbours
+from lakeops.operators.spatial import pairs_within
 from lakeops.plans.weather import keyed_readings, station_days
 from lakeops.session import fresh_location
 from lakeops.sources.parquet import read_table
@@ -166,8 +166,8 @@ def temperature_gap_imputation(readings: DataFrame, stations: DataFrame, max_km:
     """Complete daily tempAvg series per station over its reporting period.
 
     Observed days keep their mean tempAvg. A missing day takes the station's mean for
-    that calendar month plus the anomaly its nearest inventory neighbour (within
-    ``max_km``) had that day; failing that, the station's monthly mean; failing that,
+    that calendar month plus that day's anomaly at the nearest station within ``max_km``
+    that reported on the day; failing that, the station's monthly mean; failing that,
     its overall mean. Output: station_id, date, tempAvg, source.
     """
     days = station_days(readings, temp=F.avg("tempAvg"))
@@ -182,14 +182,18 @@ def temperature_gap_imputation(readings: DataFrame, stations: DataFrame, max_km:
         .join(nb_clim, on=["nb", "_m"])
         .select("nb", "date", (F.col("temp") - F.col("nb_clim")).alias("nb_anomaly"))
     )
-    nearest = nearest_neighbours(stations, "station_id", "latitude", "longitude").where(
-        F.col("distance_km") <= max_km
-    ).select(F.col("station_id").alias("station"), F.col("neighbour_id").alias("nb"))
+    reach = pairs_within(stations, max_km).select(F.col("station_id").alias("station"), F.col("neighbour_id").alias("nb"), "distance_km")
+    missing = series.where(F.col("temp").isNull()).select("station", "date")
+    nearest = (
+        missing.join(reach, on="station")
+        .join(anomalies, on=["nb", "date"])
+        .groupBy("station", "date")
+        .agg(F.min_by("nb_anomaly", F.struct("distance_km", "nb")).alias("nb_anomaly"))
+    )
     filled = (
         series.join(clim, on=["station", "_m"], how="left")
         .join(overall, on="station", how="left")
-        .join(nearest, on="station", how="left")
-        .join(anomalies, on=["nb", "date"], how="left")
+        .join(nearest, on=["station", "date"], how="left")
     )
     estimate = F.col("clim") + F.col("nb_anomaly")
     return filled.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeops.functions.expressions import station_text
 from lakeops.operators.joins import lookup_join
-from lakeops.operators.spatial import connected_components, links_within, nearest_neighbours
+from lakeops.operators.spatial import connected_components, links_within, nearest_neighbours, pairs_within
 from lakeops.sources.parquet import read_table
 
 NEIGHBOUR_KM = 100.0
@@ -57,6 +57,28 @@ def enrich_readings_with_stations(readings: DataFrame, stations: DataFrame) -> D
     return lookup_join(facts, dim, "station_id")
 
 
+def readings_neighbour_check(readings: DataFrame, stations: DataFrame, max_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """Each station-day's mean temperature against the median of the stations within
+    ``max_km`` on that day, so that faulty sensors stand out.
+
+    A station-day counts with its latest delivery. Only stations of the inventory take
+    part. A value is sent to the neighbours of its station and meets theirs in one
+    aggregation by station and day, which holds no more than one value per neighbour.
+    """
+    known = stations.select("station_id").distinct()
+    usable = readings.where(F.col("station_id").isNotNull() & F.col("date").isNotNull() & F.col("tempAvg").isNotNull())
+    latest = usable.groupBy(station_text().alias("station_id"), "date").agg(F.max(F.struct("loaded_at", "tempAvg"))["tempAvg"].alias("value"))
+    values = latest.join(known, on="station_id", how="left_semi")
+    sent = values.join(pairs_within(stations, max_km), on="station_id").select(
+        F.col("neighbour_id").alias("station_id"), "date", F.lit(None).cast("int").alias("temp_avg"), F.col("value").alias("near")
+    )
+    own = values.select("station_id", "date", F.col("value").alias("temp_avg"), F.lit(None).cast("int").alias("near"))
+    met = own.unionByName(sent).groupBy("station_id", "date").agg(
+        F.max("temp_avg").alias("temp_avg"), F.count("near").alias("neighbours"), F.percentile("near", 0.5).alias("neighbour_median")
+    )
+    return met.where(F.col("temp_avg").isNotNull()).withColumn("difference", F.col("temp_avg") - F.col("neighbour_median"))
+
+
 def run_station_nearest_neighbour(spark: SparkSession, base: str) -> DataFrame:
     return station_nearest_neighbour(read_table(spark, base, "stations"))
 
@@ -71,3 +93,7 @@ def run_station_inventory_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def run_enrich_readings_with_stations(spark: SparkSession, base: str) -> DataFrame:
     return enrich_readings_with_stations(read_table(spark, base, "readings"), read_table(spark, base, "stations"))
+
+
+def run_readings_neighbour_check(spark: SparkSession, base: str) -> DataFrame:
+    return readings_neighbour_check(read_table(spark, base, "readings"), read_table(spark, base, "stations"))

@@ -43,3 +43,23 @@ SELECT decode(r.station_id) AS station_id, r.date, r.tempAvg, r.precipitation, s
        s.name AS inventory_name, s.elevation AS inventory_elevation
 FROM readings r LEFT JOIN stations s ON s.station_id = decode(r.station_id)
 """
+
+READINGS_NEIGHBOUR_CHECK_SQL = """
+WITH latest AS (
+  SELECT CAST(station_id AS VARCHAR) AS station_id, date, tempAvg,
+         row_number() OVER (PARTITION BY station_id, date ORDER BY loaded_at DESC, tempAvg DESC) AS n
+  FROM readings WHERE station_id IS NOT NULL AND date IS NOT NULL AND tempAvg IS NOT NULL),
+v AS (SELECT station_id, date, tempAvg FROM latest WHERE n = 1 AND station_id IN (SELECT station_id FROM stations)),
+places AS (SELECT DISTINCT station_id, latitude, longitude FROM stations),
+pairs AS (
+  SELECT a.station_id, b.station_id AS other FROM places a JOIN places b
+  ON a.station_id <> b.station_id AND 2 * 6371.0 * asin(least(1.0, sqrt(
+    pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 100),
+near AS (
+  SELECT p.other AS station_id, v.date, v.tempAvg FROM v JOIN pairs p ON p.station_id = v.station_id),
+medians AS (SELECT station_id, date, count(*) AS neighbours, median(tempAvg) AS m FROM near GROUP BY 1, 2)
+SELECT v.station_id, v.date, v.tempAvg AS temp_avg, coalesce(m.neighbours, 0) AS neighbours,
+       m.m AS neighbour_median, v.tempAvg - m.m AS difference
+FROM v LEFT JOIN medians m ON m.station_id = v.station_id AND m.date = v.date
+"""

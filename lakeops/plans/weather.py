@@ -440,14 +440,40 @@ def approx_temp_percentiles(readings: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
+def station_temperature_trend(readings: DataFrame) -> DataFrame:
+    """Long-term temperature trend per station, robust to seasons, gaps and outliers.
+
+    The seasonal Sen slope: the median of the yearly changes between all monthly means of
+    one station and calendar month in different years, per decade. The number of such
+    pairs is bounded by the years of the record, so each month's means meet in one row.
+    """
+    of_month = keyed_readings(readings).where(F.col("tempAvg").isNotNull()).groupBy(
+        "station", F.month("date").alias("month"), F.year("date").alias("year")
+    ).agg(F.avg("tempAvg").alias("mean"))
+    means = of_month.groupBy("station", "month").agg(F.collect_list(F.struct("year", "mean")).alias("means"))
+
+    def slopes(a):
+        later = F.filter("means", lambda b: b["year"] > a["year"])
+        return F.transform(later, lambda b: (b["mean"] - a["mean"]) / (b["year"] - a["year"]))
+
+    changes = means.select("station", F.size("means").alias("months"), F.flatten(F.transform("means", slopes)).alias("slopes"))
+    counts = changes.groupBy("station").agg(F.sum("months").alias("months"), F.sum(F.size("slopes")).alias("slopes"))
+    medians = changes.select("station", F.explode("slopes").alias("slope")).groupBy("station").agg(F.percentile("slope", 0.5).alias("slope"))
+    return counts.join(medians, on="station", how="left").select(
+        F.col("station").alias("station_id"), "months", "slopes", (F.col("slope") * 10).alias("trend_per_decade")
+    )
+
+
 def readings_sample(readings: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """Bernoulli sample of a table read from Parquet: each row (each copy separately) is
     kept with probability ``fraction``.
 
     A row's place in its file decides, with the seed, so the same files give the same
-    rows however Spark splits them.
+    rows however Spark splits them. Files of one name in different partition folders
+    count as different files.
     """
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    file = F.regexp_extract("_metadata.file_path", "([^/]+=[^/]*/)*[^/]+$", 0)
+    place = F.xxhash64(file, "_metadata.row_index", F.lit(seed))
     return readings.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
@@ -588,3 +614,7 @@ def run_readings_incremental_append(spark: SparkSession, base: str) -> DataFrame
     for cut in cuts:
         table.append_since_mark(readings, cut)
     return table.read(readings.schema)
+
+
+def run_station_temperature_trend(spark: SparkSession, base: str) -> DataFrame:
+    return station_temperature_trend(_readings(spark, base))

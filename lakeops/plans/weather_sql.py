@@ -212,3 +212,16 @@ SELECT * FROM (
   FROM readings WHERE tempAvg IS NOT NULL)
 WHERE rank <= 10
 """
+
+STATION_TEMPERATURE_TREND_SQL = """
+WITH m AS (
+  SELECT CAST(station_id AS VARCHAR) AS station_id, month(date) AS month, year(date) AS year, avg(tempAvg) AS mean
+  FROM readings WHERE station_id IS NOT NULL AND date IS NOT NULL AND tempAvg IS NOT NULL GROUP BY 1, 2, 3),
+s AS (
+  SELECT a.station_id, (b.mean - a.mean) / (b.year - a.year) AS slope
+  FROM m a JOIN m b ON a.station_id = b.station_id AND a.month = b.month AND a.year < b.year),
+t AS (SELECT station_id, count(*) AS slopes, median(slope) AS slope FROM s GROUP BY 1),
+n AS (SELECT station_id, count(*) AS months FROM m GROUP BY 1)
+SELECT n.station_id, n.months, coalesce(t.slopes, 0) AS slopes, 10 * t.slope AS trend_per_decade
+FROM n LEFT JOIN t ON t.station_id = n.station_id
+"""

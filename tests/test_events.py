@@ -20,6 +20,7 @@ CASES = [
     ("run_refund_ratio_by_segment", "REFUND_RATIO_BY_SEGMENT_SQL"),
     ("run_revenue_by_country_segment", "REVENUE_BY_COUNTRY_SEGMENT_SQL"),
     ("run_enrich_events_as_of", "ENRICH_EVENTS_AS_OF_SQL"),
+    ("run_abandoned_carts", "ABANDONED_CARTS_SQL"),
     ("run_hourly_revenue_by_currency", "HOURLY_REVENUE_BY_CURRENCY_SQL"),
 ]
 

@@ -55,3 +55,19 @@ def test_gap_imputation_fills_every_day_and_recovers_hidden_values(spark):
     hidden = out.where((F.col("station_id") == "AAZ00000002") & (F.col("date") == dt.date(2020, 1, 31))).first()
     assert hidden["source"] == "neighbour"
     assert abs(hidden["tempAvg"] - (50 + (30 % 7) * 10)) < 3
+
+
+def test_gaps_ask_the_nearest_station_that_reported(spark):
+    # made-up series: the nearest station never reports, the next one misses the hidden day
+    def days(station, base, hidden=()):
+        first = dt.date(2020, 1, 1)
+        return [(bytearray(station), first + dt.timedelta(days=i), base + (i % 7) * 10) for i in range(31) if i not in hidden]
+
+    rows = days(b"A", 100, (10, 11)) + days(b"C", 200, (10,)) + days(b"D", 300)
+    readings = spark.createDataFrame(rows, "station_id binary, date date, tempAvg int")
+    places = [("A", 10.0), ("B", 10.01), ("C", 10.2), ("D", 10.4)]
+    stations = spark.createDataFrame([(s, "N", "AA", lat, 10.0) for s, lat in places],
+                                     "station_id string, name string, country_code string, latitude double, longitude double")
+    out = {r.date.day: r for r in models.temperature_gap_imputation(readings, stations).where("station_id = 'A'").collect()}
+    assert out[11].source == out[12].source == "neighbour"
+    assert abs(out[11].tempAvg - 130) < 3 and abs(out[12].tempAvg - 140) < 3

@@ -69,3 +69,33 @@ def test_as_of_with_every_group_salted(spark, odd):
     upd = spark.read.parquet(f"{odd}/profile_updates.parquet")
     got = enrich_as_of(ev, prof, upd, ["country", "segment"], salts=4, hot_share=1e-6)
     assert_same(got, duck(odd), events_sql.ENRICH_EVENTS_AS_OF_SQL)
+
+
+def test_repair_merges_profiles_and_keeps_the_old_store(spark, tmp_path):
+    from lakeops.operators.versioned import VersionedTable
+    # made-up profiles with padded keys and untidy values
+    rows = [
+        ("user:7", {"country": " de\t", "segment": ""}), ("user:007", {"country": "FR", "segment": "basic", "lang": " fr"}),
+        ("user:07", {"segment": "trial"}), ("user:000", {"note": None}), ("user:1x", {"country": "\n"}),
+        ("user:00\n", {"country": "\u00e9a"}), ("shop:01", None),
+    ]
+    before = spark.createDataFrame(rows, "key string, attrs map<string,string>")
+    store = VersionedTable(spark, f"{tmp_path}/store")
+    first = store.create_or_replace(before)
+    profiles.repair_profile_store(store, f"{tmp_path}/replaced")
+    assert {r.key: r.attrs for r in store.read().collect()} == {
+        "user:7": {"country": "DE", "segment": "trial", "lang": " fr"}, "user:0": {}, "user:1x": {},
+        "user:00\n": {"country": "\u00e9A"}, "shop:01": {},
+    }
+    assert store.read(first).count() == len(rows)
+    replaced = {(r.old_key, r.new_key) for r in spark.read.parquet(f"{tmp_path}/replaced").collect()}
+    assert replaced == {("user:007", "user:7"), ("user:07", "user:7"), ("user:000", "user:0")}
+    again = profiles.repair_profiles(store.read())
+    assert {r.key: r.attrs for r in again.collect()} == {r.key: r.attrs for r in store.read().collect()}
+
+
+def test_repair_of_the_stored_table_loses_no_user(spark, odd):
+    repaired = profiles.run_profile_store_repair(spark, odd)
+    stored = [r.key for r in spark.read.parquet(f"{odd}/profiles.parquet").collect()]
+    number = lambda key: "user:" + str(int(key[5:])) if key[5:].isdigit() else key
+    assert sorted(r.key for r in repaired.collect()) == sorted({number(k) for k in stored})

@@ -78,3 +78,10 @@ def test_readings_of_any_year_count(spark, small):
     readings = spark.read.parquet(f"{small}/readings.parquet").withColumn("date", F.date_add("date", 15_000))
     counted = rain_days_by_station(readings).agg(F.sum("rows")).first()[0]
     assert counted == readings.where("station_id is not null and date is not null").count()
+
+
+def test_sample_of_a_partitioned_table_stays_near_its_share(spark, tmp_path):
+    spark.range(40_000).withColumn("part", F.col("id") % 40).repartition(1).write.partitionBy("part").parquet(f"{tmp_path}/rows")
+    table = spark.read.parquet(f"{tmp_path}/rows")
+    for seed in range(4):
+        assert abs(readings_sample(table, 0.1, seed).count() - 4_000) < 5 * 60

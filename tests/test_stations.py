@@ -6,6 +6,7 @@ from tests.oracle import assert_same, duck, sf_dir_path
 CASES = [
     ("run_station_nearest_neighbour", "STATION_NEAREST_NEIGHBOUR_SQL"),
     ("run_station_neighbour_components", "STATION_NEIGHBOUR_COMPONENTS_SQL"),
+    ("run_readings_neighbour_check", "READINGS_NEIGHBOUR_CHECK_SQL"),
     ("run_station_inventory_mismatch", "STATION_INVENTORY_MISMATCH_SQL"),
     ("run_enrich_readings_with_stations", "ENRICH_READINGS_WITH_STATIONS_SQL"),
 ]

@@ -10,6 +10,7 @@ CASES = [
     ("run_dataset_profile", "DATASET_PROFILE_SQL"),
     ("run_rain_days_by_station", "RAIN_DAYS_BY_STATION_SQL"),
     ("run_monthly_station_climate", "MONTHLY_STATION_CLIMATE_SQL"),
+    ("run_station_temperature_trend", "STATION_TEMPERATURE_TREND_SQL"),
     ("run_station_extremes", "STATION_EXTREMES_SQL"),
     ("run_country_daily_precip", "COUNTRY_DAILY_PRECIP_SQL"),
     ("run_rolling_precip_7d", "ROLLING_PRECIP_7D_SQL"),
