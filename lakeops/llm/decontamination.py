@@ -20,10 +20,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeops.llm.words import SHINGLE_WORDS, Words, text_blocks, words
+from lakeops.session import stored
 
 MIN_SIMILARITY = 0.8
 RADIUS = 7
@@ -173,14 +174,14 @@ def _searcher(index: ItemIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return search
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, row_key: Column | None = None) -> DataFrame:
     """One row (doc_id, row_id, item_id, first_word, similarity) per document row and
     benchmark item it quotes; documents without a match have no row.
 
-    ``docs`` needs ``doc_id`` and ``text``, and may have a ``row_id`` that tells
-    repeated rows apart; ``benchmark`` needs ``item_id`` and ``text``. Items of under
-    five words, null or empty ones included, cannot be told from ordinary phrases and
-    are left out. Equal items each get their own rows.
+    ``docs`` needs ``doc_id`` and ``text``; ``row_key``, a number, tells rows of equal id
+    apart in ``row_id``, which is null without it. ``benchmark`` needs ``item_id`` and
+    ``text``. Items of under five words, null or empty ones included, cannot be told from
+    ordinary phrases and are left out. Equal items each get their own rows.
 
     The documents are never shuffled. The benchmark goes to the tasks in blocks of
     about ``ITEM_BLOCK_CHARS`` characters, one pass over the documents for each.
@@ -189,8 +190,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", "text").where("text is not null and item_id is not null").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / ITEM_BLOCK_CHARS))
-    rows = docs if "row_id" in docs.columns else docs.withColumn("row_id", F.lit(None).cast("long"))
-    rows = rows.select("doc_id", "row_id", "text")
+    rows = docs.select("doc_id", (F.lit(None) if row_key is None else row_key).cast("long").alias("row_id"), "text")
     schema = "doc_id long, row_id long, item_id long, first_word long, similarity double"
     out = spark.createDataFrame([], schema)
     for k in range(blocks):
@@ -204,7 +204,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that quote no benchmark item, with all their columns."""
-    found = benchmark_matches(docs.select("doc_id", F.xxhash64("text").alias("row_id"), "text"), benchmark)
-    found = found.select(F.col("doc_id").alias("_doc"), F.col("row_id").alias("_text")).distinct()
-    same = docs["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(docs["text"]) == found["_text"])
-    return docs.join(found, same, "left_anti")
+    key = F.xxhash64("text")
+    found = stored(benchmark_matches(docs, benchmark, key).select("doc_id", "row_id").distinct(), "benchmark-matches")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["row_id"]), "left_anti")

@@ -4,8 +4,9 @@ Texts and licence templates are cut into rolling word pairs. Spark joins the pai
 all documents to the template positions with the same hash. Each hit votes for a
 diagonal, the difference of its place in the document and in the template: a notice
 quoted in full puts all its votes on one diagonal, one with words added or dropped on
-a few neighbouring ones, which are merged. A merged span counts if it covers enough of
-its template. Short phrases count only in full.
+a few neighbouring ones, which are merged. A merged span counts if enough of its template
+stands there. Templates of under ``LONG_WORDS`` words are too easily met by chance, so they
+count only word for word, on one diagonal.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from lakeops.llm.words import text_blocks, words
 GRAM_WORDS = 2
 MIN_COVER = 0.7
 MAX_SHIFT = 3
+LONG_WORDS = 10
 
 # Phrases that name a licence wherever their words stand together.
 PHRASES = (
@@ -60,8 +62,8 @@ NOTICES = (
         "permission to use copy modify and or distribute this software for any purpose with or without fee is "
         "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     ),
-    ("cc-by-nc", "licensed under cc by nc"),
-    ("cc-by-sa", "licensed under cc by sa"),
+    ("cc-by-nc", "cc by nc"),
+    ("cc-by-sa", "cc by sa"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
     ("all-rights-reserved", "all rights reserved"),
 )
@@ -121,11 +123,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     names = F.array(*[F.lit(label) for label, _ in PHRASES + NOTICES])
     sizes = F.array(*[F.lit(len(text.split()) - GRAM_WORDS + 1) for _, text in PHRASES + NOTICES])
+    exact = F.get(F.array(*[F.lit(len(text.split()) < LONG_WORDS) for _, text in PHRASES + NOTICES]), "template")
     diagonal = F.col("place") - F.coalesce("position", F.lit(0))
     votes = hits.groupBy("row", "doc_id", "template", diagonal.alias("diagonal")).agg(F.collect_set("position").alias("covered"))
     lines = Window.partitionBy("row", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(lines)
-    apart = (F.col("template") < len(PHRASES)) | F.coalesce(gap > MAX_SHIFT, F.lit(True))
+    apart = exact | F.coalesce(gap > MAX_SHIFT, F.lit(True))
     telling = (F.size("covered") > 1) | (F.get(sizes, "template") < 3) | F.col("template").isNull()
     spans = (
         votes.where(telling)
@@ -136,8 +139,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         .withColumn("cover", F.col("votes") / F.get(sizes, "template"))
         .withColumn("label", F.get(names, "template"))
     )
-    phrase = (F.col("template") < len(PHRASES)) & (F.col("cover") == 1)
-    notice = (F.col("template") >= len(PHRASES)) & (F.col("cover") >= MIN_COVER)
+    enough = F.col("cover") >= F.when(exact, 1.0).otherwise(MIN_COVER)
+    phrase = (F.col("template") < len(PHRASES)) & enough
+    notice = (F.col("template") >= len(PHRASES)) & enough
     return spans.groupBy("row", "doc_id").agg(
         F.max(F.when(F.col("template").isNull(), F.col("word"))).alias("n_words"),
         F.sort_array(F.collect_list(F.when(phrase, F.struct("word", "label")))).alias("phrases"),

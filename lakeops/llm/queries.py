@@ -45,7 +45,7 @@ def run_benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
 def run_boilerplate_removal(spark: SparkSession, base: str) -> DataFrame:
     """All documents without the lines that many sources repeat."""
     ensure_checkpoint_dir(spark)
-    return drop_boilerplate(read_table(spark, base, "documents"))
+    return drop_boilerplate(read_table(spark, base, "documents"), count_as="removed_lines")
 
 
 def run_license_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeops.llm.words import mix, text_blocks, words
-from lakeops.session import ensure_checkpoint_dir
+from lakeops.session import ensure_checkpoint_dir, stored
 
 WINDOW = 50
 PREFIX = 16
@@ -226,7 +226,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     schema = "prefix long, passage long, doc long, text_key long, start int, windows int"
     found = texts.select("doc", "text_key", "text").mapInArrow(_passage_batches, schema)
     spread = found.groupBy("prefix").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
-    shared = found.join(spread.where("least < most").select("prefix"), "prefix").checkpoint()
+    several = stored(spread.where("least < most").select("prefix"), "shared-prefixes")
+    shared = found.join(several, "prefix").checkpoint()
     first = F.min(F.struct("doc", "text_key", "start")).alias("first")
     passages = shared.groupBy("passage").agg(F.first("prefix").alias("prefix"), F.first("windows").alias("windows"), first)
     owned = shared.join(_owners(passages, texts.drop("doc_id")), "passage")

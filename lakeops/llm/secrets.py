@@ -1,7 +1,7 @@
 """Secrets in texts: known shapes, and literals assigned to sensitive names.
 
 Besides patterns for tokens and keys, a small lexer reads the assignments of source
-code and configuration files as pairs of a name and a literal. A name assigned to
+code, configuration files and XML as pairs of a name and a literal. A name assigned to
 another name takes over the constant that the other one holds. A literal counts as a
 secret if a name that it reaches sounds sensitive and the literal looks random enough.
 """
@@ -24,10 +24,19 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 ASSIGN_VALUE_CHARS = 12
 
-PAIR = re.compile(
-    r"""(?<![\w.-])(?P<name>[^\W\d][\w.-]*+)["'\]]?[ \t]*+(?::=|=>|=|:)[ \t]*+"""
-    r"""(?:"(?P<double>[^"\n]*+)"|'(?P<single>[^'\n]*+)'|(?P<bare>[^\s"',;]++))"""
+# What is assigned to: a name, perhaps quoted or with a type behind it, and the sign.
+TARGET = re.compile(
+    r"""(?<![\w.-])(?P<name>[^\W\d][\w.-]*+)["'\]]{0,2}+"""
+    r"""(?:[ \t]*+:[ \t]*+[^\W\d][\w.\[\]|]{0,60}+(?=[ \t]*+=(?!=)))?+"""
+    r"""[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+"""
 )
+# What is assigned: a string with its escapes, or characters up to the next break.
+VALUE = re.compile(
+    r"""[bfru]{0,2}(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)')"""
+    r"""|(?P<bare>[^\s"',;()<>\[\]{}]++)(?P<call>[(\[])?"""
+)
+ELEMENT = re.compile(r"<(?P<name>[A-Za-z][\w.-]{0,99}+)>(?P<text>[^\s<>]++)</")
+NAMING_ATTRIBUTES = {"name", "key", "id"}
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # How much a part of a name says that its value is secret.
 SENSITIVE = {
@@ -65,16 +74,45 @@ def literal_score(value: str) -> float:
     return min(1.0, entropy / 3)
 
 
-def secret_literals(text: str) -> Iterator[tuple[int, int]]:
-    """Spans of the literals that reach a sensitive name, in the order they are assigned."""
+def assignments(text: str) -> Iterator[tuple[str, str, int, int]]:
+    """(name, literal, start, end) of each assignment in source code, configuration files
+    and XML, in order.
+
+    A name on the right side stands for the constant last assigned to it. Other names,
+    calls and plain words are no literals: without quotes, only values with a digit are.
+    """
     constants: dict[str, tuple[str, int, int]] = {}
-    for m in PAIR.finditer(text):
-        group = m.lastgroup
-        value, start, end = m[group], m.start(group), m.end(group)
-        if group == "bare" and value in constants:
-            value, start, end = constants[value]
-        constants[m["name"]] = (value, start, end)
-        if name_score(m["name"]) * literal_score(value) >= MIN_SCORE:
+    named, named_until = "", -1
+    target = TARGET.search(text)
+    while target:
+        name, at = target["name"], target.end()
+        value = VALUE.match(text, at)
+        if value:
+            group = value.lastgroup
+            literal = (value[group], value.start(group), value.end(group))
+            if group == "bare":
+                known = constants.get(value["bare"])
+                literal = known or (literal if any(c.isdigit() for c in value["bare"]) else None)
+            elif group == "call":
+                literal = None
+            else:
+                at = value.end()
+            if literal:
+                if name.lower() in NAMING_ATTRIBUTES:
+                    named, named_until = literal[0], text.find(">", at, at + 1_000)
+                elif name.lower() == "value" and at <= named_until:
+                    name = named
+                constants[name] = literal
+                yield (name, *literal)
+        target = TARGET.search(text, at)
+    for element in ELEMENT.finditer(text):
+        yield element["name"], element["text"], element.start("text"), element.end("text")
+
+
+def secret_literals(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of the literals that reach a sensitive name."""
+    for name, literal, start, end in assignments(text):
+        if name_score(name) * literal_score(literal) >= MIN_SCORE:
             yield start, end
 
 
@@ -84,7 +122,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_VALUE_CHARS]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "</" in text:
         shapes = sorted(found)
         new = sorted(set(secret_literals(text)))
         i, reach = 0, -1

@@ -7,7 +7,7 @@ def test_lines_on_many_sites_go_from_all_but_one_document(documents):
     rows = [(i, f"Own text of page {i}\n {SHARED} \nThe end", f"site{i % 10}") for i in range(30)]
     rows += [(100 + i, f"Page {i} tells this\nSeen on nine sites only", f"site{i % 9}") for i in range(30)]
     rows += [(200 + i, f"Number {i} of one site\nRepeated on one site", "site0") for i in range(30)]
-    out = {r.doc_id: r for r in drop_boilerplate(documents(rows)).collect()}
+    out = {r.doc_id: r for r in drop_boilerplate(documents(rows), count_as="removed_lines").collect()}
     assert len(out) == 90
     assert out[0].text == rows[0][1] and out[0].removed_lines == 0
     for i in range(1, 30):
@@ -34,6 +34,6 @@ def test_long_passages_need_few_sites(documents):
 
 def test_odd_rows(odd_rows):
     out = drop_boilerplate(odd_rows, min_sites=1)
-    assert out.columns == [*odd_rows.columns, "removed_lines"]
+    assert out.columns == odd_rows.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in out.collect()) == sorted((r.doc_id or 0, r.text or "") for r in odd_rows.collect())
     assert drop_boilerplate(odd_rows.limit(0)).collect() == []

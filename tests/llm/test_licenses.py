@@ -34,6 +34,18 @@ def test_notice_with_added_and_dropped_words(documents):
     assert {r.doc_id: r.labels for r in rows} == {1: "bsd", 2: ""}
 
 
+def test_short_notices_count_only_word_for_word(documents):
+    texts = {
+        "Text licensed under CC BY 4.0.": "cc-by",
+        "Text licensed under CC BY-SA 4.0.": "cc-by,cc-by-sa",
+        "all rights and human rights reserved": "",
+        "Some. All rights reserved.": "all-rights-reserved",
+        "cc by nd, by sa": "cc-by",
+    }
+    rows = license_summary(documents(list(enumerate(texts)))).collect()
+    assert {r.doc_id: r.labels for r in rows} == dict(enumerate(texts.values()))
+
+
 def test_odd_rows(odd_rows):
     rows = license_summary(odd_rows).collect()
     assert sorted((r.doc_id or 0, r.n_words) for r in rows) == [(0, 0), (0, 2), (1, 0), (2, 0), (3, 0), (4, 1), (4, 2), (4, 2), (5, 60_000)]
