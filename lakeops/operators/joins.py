@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NULL_PARTS = 1024
+MAX_BROADCAST_ROWS = 500_000
 DEFAULT_HOT_SHARE = 0.01
 DEFAULT_SAMPLE_FRACTION = 0.01
 
@@ -59,3 +60,9 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     right = dim.withColumn("_part", F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long"))
     joined = left.join(right, on=[key, "_part"], how="left")
     return joined.select(*facts.columns, *[c for c in dim.columns if c != key])
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcasting if it has at most ``max_rows`` rows; they should be
+    short. Counts the rows, so ``df`` should be a stored table."""
+    return F.broadcast(df) if df.count() <= max_rows else df
