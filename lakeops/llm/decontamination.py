@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeops.llm.words import SHINGLE_WORDS, Words, text_blocks, words
+from lakeops.operators.joins import broadcast_if_small
 from lakeops.session import stored
 
 MIN_SIMILARITY = 0.8
@@ -206,4 +207,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that quote no benchmark item, with all their columns."""
     key = F.xxhash64("text")
     found = stored(benchmark_matches(docs, benchmark, key).select("doc_id", "row_id").distinct(), "benchmark-matches")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["row_id"]), "left_anti")
+    return docs.join(broadcast_if_small(found), docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["row_id"]), "left_anti")
