@@ -19,6 +19,11 @@ Updates and merges are copy-on-write at file level: only files holding rows that
 may change are rewritten, and the new version lists the untouched files with the
 rewritten ones. A rollback publishes the old version's files again without copying.
 
+Versions can expire: the commit that expires them names them in its history entry, and
+reading them is an error from then on. Data that only expired versions list is deleted if
+the same ``VersionedTable`` object wrote it; :meth:`VersionedTable.unneeded` names the rest
+for the owner of the storage.
+
 Limits: one writer at a time per table; a version lists its files in its own
 history entry (no separate manifest files), read only when that version is used.
 All reads and writes go through Spark, so any Hadoop-compatible file system works.
@@ -33,7 +38,7 @@ from typing import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -53,16 +58,21 @@ HISTORY_SCHEMA = StructType(
         StructField("path", StringType(), False),
         StructField("paths", ArrayType(StringType(), False), False),
         StructField("schema", StringType(), True),
+        StructField("expired", ArrayType(LongType(), False), True),
     ]
 )
 
-OPERATIONS = ("create_or_replace", "update", "merge", "rollback")
+OPERATIONS = ("create_or_replace", "update", "merge", "rollback", "erase", "compact")
 
 
 class UnknownSnapshotError(KeyError):
     """The table never had a version with the requested id."""
 
 
+class ExpiredSnapshotError(UnknownSnapshotError):
+    """The requested version has expired and cannot be read any more."""
+
+
 class VersionedTable:
     """A named sequence of committed table versions stored under ``location``."""
 
@@ -71,7 +81,7 @@ class VersionedTable:
         self.location = location.rstrip("/")
         self.history_path = f"{self.location}/history"
         self.options = dict(options or {})
-        self._paths: dict[int, list[str]] = {}
+        self._written: set[str] = set()
 
     def _reader(self):
         return self.spark.read.options(**self.options)
@@ -84,46 +94,39 @@ class VersionedTable:
         except AnalysisException:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
 
-    def _entries(self) -> list:
-        # One small row per commit (file lists are fetched per version, on demand), read
-        # anew each time, so that commits made through other handles are seen.
-        return (
-            self.history()
-            .select("snapshot_id", "parent_id", "operation", "made_current_at", "path", "schema")
-            .orderBy("snapshot_id")
-            .collect()
-        )
+    def _find(self, snapshot_id: int | None = None) -> tuple[Row | None, set[int]]:
+        """The history entry of a version (default: the newest) and the ids of all expired
+        versions, in one scan. The history is read anew each time, so that commits made
+        through other handles are seen."""
+        wanted = F.lit(True) if snapshot_id is None else F.col("snapshot_id") == snapshot_id
+        newest = F.struct("made_current_at", "snapshot_id")
+        entry = F.max_by(F.struct(*HISTORY_SCHEMA.fieldNames()), F.when(wanted, newest)).alias("entry")
+        found = self.history().agg(entry, F.flatten(F.collect_list("expired")).alias("expired")).first()
+        return found["entry"], set(found["expired"])
 
     def current_snapshot_id(self) -> int | None:
         """Id of the newest version: latest ``made_current_at``, ties to the larger id."""
-        row = (
-            self.history()
-            .orderBy(F.desc("made_current_at"), F.desc("snapshot_id"))
-            .select("snapshot_id")
-            .first()
-        )
-        return None if row is None else int(row["snapshot_id"])
-
-    def _entry(self, snapshot_id: int | None = None):
-        entries = self._entries()
-        if not entries:
-            raise UnknownSnapshotError(f"table at {self.location} has no versions")
-        if snapshot_id is None:
-            return max(entries, key=lambda r: (r["made_current_at"], r["snapshot_id"]))
-        for entry in entries:
-            if entry["snapshot_id"] == snapshot_id:
-                return entry
-        raise UnknownSnapshotError(
-            f"table at {self.location} has no snapshot {snapshot_id}"
-        )
+        entry, _ = self._find()
+        return None if entry is None else int(entry["snapshot_id"])
+
+    def _entry(self, snapshot_id: int | None = None) -> Row:
+        entry, expired = self._find(snapshot_id)
+        if entry is None:
+            wanted = "versions" if snapshot_id is None else f"snapshot {snapshot_id}"
+            raise UnknownSnapshotError(f"table at {self.location} has no {wanted}")
+        if entry["snapshot_id"] in expired:
+            raise ExpiredSnapshotError(f"snapshot {snapshot_id} of the table at {self.location} has expired")
+        return entry
+
+    def readable_snapshot_ids(self) -> list[int]:
+        """Ids of the versions that have not expired, oldest first."""
+        rows = self.history().select("snapshot_id", "expired").collect()
+        expired = {i for r in rows for i in r["expired"] or ()}
+        return sorted(r["snapshot_id"] for r in rows if r["snapshot_id"] not in expired)
 
     def snapshot_paths(self, snapshot_id: int | None = None) -> list[str]:
         """Data files and folders making up the current version or version ``snapshot_id``."""
-        sid = self._entry(snapshot_id)["snapshot_id"]
-        if sid not in self._paths:
-            row = self.history().where(F.col("snapshot_id") == sid).select("paths").first()
-            self._paths[sid] = list(row["paths"])
-        return list(self._paths[sid])
+        return list(self._entry(snapshot_id)["paths"])
 
     def read(self, snapshot_id: int | None = None, schema=None) -> DataFrame:
         """The current version, or the version with ``snapshot_id`` (error if unknown).
@@ -132,7 +135,7 @@ class VersionedTable:
         partitioned write keeps no schema of its own).
         """
         entry = self._entry(snapshot_id)
-        paths = self.snapshot_paths(entry["snapshot_id"])
+        paths = entry["paths"]
         if schema is None and entry["schema"]:
             schema = StructType.fromJson(json.loads(entry["schema"]))
         if schema is None:
@@ -158,7 +161,7 @@ class VersionedTable:
         return rows_a, rows_b
 
     def exists(self) -> bool:
-        return bool(self._entries())
+        return self.current_snapshot_id() is not None
 
     # -- committing --------------------------------------------------------------
     def _commit(
@@ -170,49 +173,42 @@ class VersionedTable:
         keep: Sequence[str] | None = None,
         keep_schema: str | None = None,
         folder: str | None = None,
+        expire: Sequence[int] = (),
     ) -> int:
         """Write ``df`` (if any) to a new folder (named ``folder``, if given) and publish a
-        version made of the kept files or folders plus that folder."""
+        version made of the kept files or folders plus that folder. The versions in
+        ``expire`` become unreadable with the same history entry."""
         if operation not in OPERATIONS:
             raise ValueError(f"unknown operation {operation!r}")
-        entries = self._entries()
-        parent = None
-        if entries:
-            parent = max(entries, key=lambda r: (r["made_current_at"], r["snapshot_id"]))[
-                "snapshot_id"
-            ]
-        snapshot_id = (max(r["snapshot_id"] for r in entries) + 1) if entries else 1
+        parent, _ = self._find()
+        snapshot_id = parent["snapshot_id"] + 1 if parent else 1
         paths: list[str] = []
         schema = None
         if append:
             if parent is None:
                 raise ValueError("cannot append to a table without versions")
-            paths = self.snapshot_paths(parent)
+            paths = list(parent["paths"])
         if keep is not None:
             paths = list(keep)
             schema = keep_schema
-        if append:
-            schema = self._entry(parent)["schema"]
         path = ""
         if df is not None:
-            path = f"{self.location}/data/{folder or f'v{snapshot_id}-{uuid.uuid4().hex[:12]}'}"
+            name = folder or f"v{snapshot_id}-{uuid.uuid4().hex[:12]}"
+            path = f"{self.location}/data/{name}"
             rows = df.sortWithinPartitions(*sort_by) if sort_by else df
             rows.write.mode("errorifexists").options(**self.options).parquet(path)
+            self._written.add(name)
             paths.append(path)
             schema = df.schema.json()
         if not paths:
             raise ValueError("a version needs at least one data location")
         made_current_at = dt.datetime.now(dt.timezone.utc)
-        if entries:
-            last = max(r["made_current_at"] for r in entries)
-            if last.tzinfo is None:
-                last = last.astimezone()
-            if made_current_at <= last:
-                made_current_at = last + dt.timedelta(microseconds=1)
-        row = (snapshot_id, parent, operation, made_current_at, path, paths, schema)
+        if parent:
+            last = parent["made_current_at"].astimezone()
+            made_current_at = max(made_current_at, last + dt.timedelta(microseconds=1))
+        row = (snapshot_id, parent and parent["snapshot_id"], operation, made_current_at, path, paths, schema, list(expire))
         entry = self.spark.createDataFrame([row], HISTORY_SCHEMA)
         entry.coalesce(1).write.mode("append").options(**self.options).parquet(self.history_path)
-        self._paths[snapshot_id] = list(paths)
         return snapshot_id
 
     def create_or_replace(self, df: DataFrame, sort_by: Sequence[str] = ()) -> int:
@@ -237,28 +233,29 @@ class VersionedTable:
         transform: Callable[[DataFrame], DataFrame],
         operation: str,
         folder: str | None = None,
+        expire: Sequence[int] = (),
     ) -> int:
         """Copy-on-write change of the current version, file by file.
 
         ``touched_rows`` selects the rows that may change (it receives the current
         rows with their file in ``_file`` and must keep that column); only the files
-        holding such rows are read, passed through ``transform`` (a row-preserving
-        projection) and written again. The new version is the untouched files plus
+        holding such rows are read, passed through ``transform`` (which may change or
+        drop these rows only) and written again. The new version is the untouched files plus
         the rewritten ones, so a change costs the files it touches, not the table.
         """
         current = self.read()
         files = [unquote(f) for f in current.inputFiles()]
         if not files:
-            return self._commit(transform(current), operation, folder=folder)
+            return self._commit(transform(current), operation, folder=folder, expire=expire)
         marked = current.withColumn("_file", F.input_file_name())
         touched = sorted(
             {unquote(r["_file"]) for r in touched_rows(marked).select("_file").distinct().collect()}
         )
         kept = [f for f in files if f not in set(touched)]
         if not touched:
-            return self._commit(None, operation, keep=kept, keep_schema=current.schema.json())
+            return self._commit(None, operation, keep=kept, keep_schema=current.schema.json(), expire=expire)
         changed = transform(self._reader().schema(current.schema).parquet(*touched))
-        return self._commit(changed.select(*current.columns), operation, keep=kept, folder=folder)
+        return self._commit(changed.select(*current.columns), operation, keep=kept, folder=folder, expire=expire)
 
     def update(self, assignments: Mapping[str, str], where: str) -> int:
         """``UPDATE t SET col = expr, ... WHERE predicate`` as one new version.
@@ -279,8 +276,95 @@ class VersionedTable:
     def rollback(self, snapshot_id: int) -> int:
         """Make version ``snapshot_id`` current again as a new commit (no data is copied)."""
         target = self._entry(snapshot_id)
-        paths = self.snapshot_paths(target["snapshot_id"])
-        return self._commit(None, "rollback", keep=paths, keep_schema=target["schema"])
+        return self._commit(None, "rollback", keep=target["paths"], keep_schema=target["schema"])
+
+    # -- expiring ----------------------------------------------------------------
+    def erase(self, keys: DataFrame, key: Column) -> int:
+        """Remove the rows whose ``key`` is in the one-column table ``keys`` for good.
+
+        Returns how many rows the current version lost. Earlier versions that hold such
+        rows expire with the commit that removes them, so no readable version keeps a copy;
+        versions without them stay. If no version holds such rows, nothing is committed.
+        Each data file is searched once, however many versions share it.
+        """
+        keys = keys.toDF("_erased").where("_erased IS NOT NULL").distinct()
+
+        def matching(rows: DataFrame, how: str) -> DataFrame:
+            return rows.withColumn("_erased", key).join(keys, on="_erased", how=how).drop("_erased")
+
+        holding, clean = [], set()
+        for snapshot_id in self.readable_snapshot_ids():
+            entry = self._entry(snapshot_id)
+            unseen = [p for p in entry["paths"] if p not in clean]
+            if unseen and not matching(self._files_of(entry, unseen), "left_semi").isEmpty():
+                holding.append(snapshot_id)
+            else:
+                clean.update(unseen)
+        if not holding:
+            return 0
+        erased = matching(self.read(), "left_semi").count()
+        self.rewrite(lambda rows: matching(rows, "left_semi"), lambda rows: matching(rows, "left_anti"), "erase", expire=holding)
+        self._delete_unneeded()
+        return erased
+
+    def compact(self, keep: int) -> int:
+        """Commit the current rows in few large files and expire all but the newest ``keep``
+        versions, the new one included. Spark sizes the files (``advisoryPartitionSizeInBytes``)."""
+        if keep < 1:
+            raise ValueError("at least the new version must be kept")
+        readable = self.readable_snapshot_ids()
+        expire = readable[: max(len(readable) + 1 - keep, 0)]
+        snapshot_id = self._commit(self.read().hint("rebalance"), "compact", expire=expire)
+        self._delete_unneeded()
+        return snapshot_id
+
+    def _files_of(self, entry: Row, paths: Sequence[str]) -> DataFrame:
+        reader = self._reader()
+        if entry["schema"]:
+            reader = reader.schema(StructType.fromJson(json.loads(entry["schema"])))
+        return reader.parquet(*paths)
+
+    def _storage(self, path: str):
+        """``path`` and its file system, as Hadoop objects."""
+        jvm = self.spark.sparkContext._jvm
+        conf = jvm.org.apache.hadoop.conf.Configuration(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for name, value in self.options.items():
+            conf.set(name, str(value))
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        return place, place.getFileSystem(conf)
+
+    def unneeded(self) -> list[str]:
+        """Existing data folders and files that expired versions list and no readable one does."""
+        rows = self.history().select("snapshot_id", "paths", "expired").collect()
+        expired = {i for r in rows for i in r["expired"] or ()}
+        needed: dict[str, set[str]] = {}
+        listed = set()
+        for row in rows:
+            for path in row["paths"]:
+                folder, _, file = path.rpartition("/data/")[2].partition("/")
+                if row["snapshot_id"] in expired:
+                    listed.add(folder)
+                else:
+                    needed.setdefault(folder, set()).add(file)
+        out = []
+        for folder in sorted(listed):
+            files = needed.get(folder, set())
+            place, storage = self._storage(f"{self.location}/data/{folder}")
+            if "" in files or not storage.exists(place):
+                continue
+            if not files:
+                out.append(f"{self.location}/data/{folder}")
+                continue
+            names = (status.getPath().getName() for status in storage.listStatus(place))
+            out += [f"{self.location}/data/{folder}/{n}" for n in names if n not in files and not n.startswith(("_", "."))]
+        return out
+
+    def _delete_unneeded(self) -> None:
+        """Delete unneeded data, but only what this object has written itself."""
+        for path in self.unneeded():
+            if path.removeprefix(f"{self.location}/data/").partition("/")[0] in self._written:
+                place, storage = self._storage(path)
+                storage.delete(place, True)
 
 
 def apply_update(df: DataFrame, assignments: Mapping[str, str], where: str) -> DataFrame:

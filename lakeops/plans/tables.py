@@ -5,6 +5,7 @@ travel, rollback), plus the corrections merge and version comparison."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,10 @@ from lakeops.session import fresh_location
 from lakeops.sources.parquet import read_table
 
 
+LOAD_TEST_USER = 10_000_000
+KEPT_VERSIONS = 3
+
+
 def station_day_update(station: str, date: str | dt.date, delta: int, column: str = "tempAvg"):
     """The correction as SQL text: ``column = column + delta`` on one station-day.
 
@@ -70,6 +75,30 @@ def both_versions(current: DataFrame, original: DataFrame) -> DataFrame:
     )
 
 
+def erase_users(users: DataFrame, events: VersionedTable, profiles: VersionedTable, updates: VersionedTable) -> dict[str, int]:
+    """Remove all rows of ``users`` (user_id) from the event table, the profile store and the
+    feed of profile updates, in every readable version. Returns the rows removed per table.
+
+    Store keys match with or without leading zeros in the id, as older writers padded it.
+    """
+    pattern = r"^user:(-?)0*([0-9]+)\z"
+    key_id = F.concat(F.regexp_extract("key", pattern, 1), F.regexp_extract("key", pattern, 2))
+    ids = users.select(F.col("user_id").cast("string"))
+    return {
+        "events": events.erase(users.select("user_id"), F.col("user_id")),
+        "profiles": profiles.erase(ids, key_id),
+        "profile_updates": updates.erase(ids, key_id),
+    }
+
+
+def version_sizes(table: VersionedTable) -> DataFrame:
+    """One row per version ever committed: whether it can still be read, and its row count."""
+    versions = table.history().select(F.col("snapshot_id").cast("int").alias("version"))
+    sizes = [table.read(i).agg(F.lit(i).cast("int").alias("version"), F.count(F.lit(1)).alias("rows")) for i in table.readable_snapshot_ids()]
+    joined = versions.join(reduce(DataFrame.unionByName, sizes), on="version", how="left")
+    return joined.select("version", F.col("rows").isNotNull().alias("readable"), "rows")
+
+
 # -- run on a folder of tables ------------------------------------------------------------
 def _readings(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "readings")
@@ -177,3 +206,27 @@ def run_readings_current_corrected(spark: SparkSession, base: str) -> DataFrame:
         VersionedTable(spark, f"{root}/table"), _readings(spark, base),
         read_table(spark, base, "corrections"), f"{root}/rejected",
     )
+
+
+def run_user_erasure(spark: SparkSession, base: str) -> DataFrame:
+    """Erase the load-test account from the three tables that know users."""
+    root = fresh_location(spark, "user-erasure")
+    names = ("app_events", "profiles", "profile_updates")
+    held = [VersionedTable(spark, f"{root}/{name}") for name in names]
+    for table, name in zip(held, names):
+        table.create_or_replace(read_table(spark, base, name))
+    erase_users(spark.createDataFrame([(LOAD_TEST_USER,)], "user_id long"), *held)
+    return held[0].read()
+
+
+def run_table_maintenance(spark: SparkSession, base: str) -> DataFrame:
+    """Build the readings table in six commits by date, then merge its files and keep the
+    newest versions only."""
+    table = VersionedTable(spark, fresh_location(spark, "readings-maintained"))
+    readings = _readings(spark, base)
+    starts = [dt.date(year, 1, 1) for year in (2000, 2005, 2010, 2015, 2020)]
+    table.create_or_replace(readings.where(F.col("date").isNull() | (F.col("date") < starts[0])))
+    for start, end in zip(starts, [*starts[1:], None]):
+        table.append(readings.where((F.col("date") >= start) & (F.lit(end is None) | (F.col("date") < F.lit(end)))))
+    table.compact(KEPT_VERSIONS)
+    return version_sizes(table)

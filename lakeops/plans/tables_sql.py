@@ -111,3 +111,16 @@ FROM readings
 TABLE_CREATE_OR_REPLACE_SQL = """
 SELECT * FROM readings WHERE date BETWEEN DATE '1995-01-01' AND DATE '2024-12-31'
 """
+
+USER_ERASURE_SQL = """
+SELECT * FROM app_events WHERE user_id IS NULL OR user_id <> 10000000
+"""
+
+TABLE_MAINTENANCE_SQL = """
+WITH ends AS (
+  SELECT * FROM (VALUES (1, DATE '2000-01-01'), (2, DATE '2005-01-01'), (3, DATE '2010-01-01'),
+                        (4, DATE '2015-01-01'), (5, DATE '2020-01-01'), (6, NULL), (7, NULL)) t(version, until))
+SELECT version, version >= 5 AS readable,
+       CASE WHEN version >= 5 THEN (SELECT count(*) FROM readings WHERE date IS NULL OR until IS NULL OR date < until) END AS rows
+FROM ends
+"""

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from lakeops.operators.versioned import UnknownSnapshotError, VersionedTable
+from lakeops.operators.versioned import ExpiredSnapshotError, UnknownSnapshotError, VersionedTable
 from lakeops.plans import tables, tables_sql
 from tests.oracle import assert_same, duck
 
@@ -17,6 +17,8 @@ CASES = [
     ("run_corrections_rejected", "CORRECTIONS_REJECTED_SQL"),
     ("run_correction_outcome_by_requester", "CORRECTION_OUTCOME_BY_REQUESTER_SQL"),
     ("run_version_diff", "VERSION_DIFF_SQL"),
+    ("run_user_erasure", "USER_ERASURE_SQL"),
+    ("run_table_maintenance", "TABLE_MAINTENANCE_SQL"),
 ]
 
 
@@ -135,3 +137,54 @@ def test_current_corrected_keeps_one_row_per_station_day(spark, odd):
              "name", "loaded_at"]
     assert df.select(*fixed).exceptAll(base.select(*fixed)).count() == 0
     assert df.exceptAll(base).count() > 0
+
+
+def files_under(path):
+    return {f for f in path.rglob("*.parquet")}
+
+
+def test_erasure_leaves_no_readable_copy(spark, tmp_path):
+    # made-up users: 7 is erased, also under a zero-padded key; 77 and the odd keys stay
+    events = spark.createDataFrame([(i % 4 + 5, i) for i in range(40)] + [(None, 99), (None, 99)], "user_id long, n int")
+    store = spark.createDataFrame([(k,) for k in ("user:7", "user:007", "user:77", "user:7 ", "user:7\n", "7")], "key string")
+    held = [VersionedTable(spark, str(tmp_path / n)) for n in ("events", "profiles", "updates")]
+    without = held[0].create_or_replace(events.where("user_id = 5"))
+    first = held[0].append(events.where("user_id IS NULL OR user_id <> 5").repartition(3, "user_id"))
+    for table in held[1:]:
+        table.create_or_replace(store)
+    users = spark.createDataFrame([(7,), (12345,), (7,), (None,)], "user_id long")
+    assert tables.erase_users(users, *held) == {"events": 10, "profiles": 2, "profile_updates": 2}
+    want = sorted(events.where("user_id IS NULL OR user_id <> 7").collect(), key=str)
+    assert sorted(held[0].read().collect(), key=str) == want
+    assert {r[0] for r in held[1].read().collect()} == {"user:77", "user:7 ", "user:7\n", "7"}
+    assert held[0].read(without).count() == 10
+    with pytest.raises(ExpiredSnapshotError):
+        held[0].read(first)
+    with pytest.raises(ExpiredSnapshotError):
+        held[0].rollback(first)
+    for file in files_under(tmp_path / "events" / "data"):
+        assert spark.read.parquet(str(file)).where("user_id = 7").isEmpty()
+    commits = held[0].history().count()
+    assert tables.erase_users(users, *held) == {"events": 0, "profiles": 0, "profile_updates": 0}
+    assert held[0].history().count() == commits
+
+
+def test_compaction_deletes_only_what_the_object_wrote(spark, tmp_path):
+    place = str(tmp_path / "t")
+    earlier = VersionedTable(spark, place)
+    earlier.create_or_replace(spark.range(100).repartition(5))
+    earlier.create_or_replace(spark.range(200).repartition(5))
+    later = VersionedTable(spark, place)
+    foreign = tmp_path / "t" / "data" / "notes.parquet"
+    foreign.write_text("not written by the table")
+    before = files_under(tmp_path / "t" / "data")
+    newest = later.compact(1)
+    assert later.readable_snapshot_ids() == [newest] and later.read().count() == 200
+    assert before < files_under(tmp_path / "t" / "data")
+    assert len(later.unneeded()) == 2
+    later.append(spark.range(5))
+    later.compact(1)
+    assert len(later.unneeded()) == 2 and later.read().count() == 205
+    assert foreign.exists()
+    with pytest.raises(ValueError):
+        later.compact(0)
