@@ -26,12 +26,14 @@ from lakeops.operators.dedup import earliest_per_key
 from lakeops.operators.profile import ranked_top
 from lakeops.operators.ranking import equal_groups, global_positions
 from lakeops.operators.versioned import VersionedTable
-from lakeops.session import fresh_location
+from lakeops.session import fresh_location, stored
 from lakeops.sources.parquet import read_table
 
 SESSION_GAP_MINUTES = 30
 LATE_AFTER_SECONDS = 3600
 ENRICH_FIELDS = ("country", "segment")
+SKETCH_BITS = 14
+ACTIVITY_DAYS = (7, 30)
 
 
 def _amount_of(event_type: str):
@@ -358,6 +360,28 @@ def abandoned_carts(events: DataFrame, profiles: DataFrame, within_hours: int =
     return enrich_by_user(carts, profiles, ENRICH_FIELDS)
 
 
+def daily_user_sketches(events: DataFrame) -> DataFrame:
+    """One row (event_date, users) per day with events; ``users`` is a HyperLogLog sketch of
+    the day's users, of at most 2^``SKETCH_BITS`` bytes."""
+    return events.groupBy(utc_date("event_time").alias("event_date")).agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
+
+
+def distinct_users_by_range(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The estimated number of distinct users in each range of days (first_day, last_day),
+    from stored daily sketches alone. Days without a sketch count as empty."""
+    days = ranges.distinct().withColumn("event_date", F.explode(F.sequence("first_day", "last_day")))
+    merged = days.join(sketches, on="event_date", how="left").groupBy("first_day", "last_day").agg(F.hll_union_agg("users").alias("users"))
+    return merged.withColumn("users", F.coalesce(F.hll_sketch_estimate("users"), F.lit(0)).cast("long"))
+
+
+def trailing_ranges(days: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """For every ``event_date``, the ranges of so many days that end with it."""
+    length = F.explode(F.array(*map(F.lit, lengths))).alias("length")
+    return days.select("event_date", length).select(
+        F.date_sub("event_date", F.col("length") - 1).alias("first_day"), F.col("event_date").alias("last_day")
+    )
+
+
 def refund_ratio_by_segment(events: DataFrame, profiles: DataFrame) -> DataFrame:
     facts = events.select("user_id", "event_type", "amount")
     enriched = enrich_by_user(facts, profiles, ("segment",))
@@ -492,3 +516,9 @@ def run_enrich_events_as_of(spark: SparkSession, base: str) -> DataFrame:
 
 def run_abandoned_carts(spark: SparkSession, base: str) -> DataFrame:
     return abandoned_carts(_events(spark, base), _profiles(spark, base))
+
+
+def run_distinct_users_by_range(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly and monthly active users for every day with events, from a stored table of sketches."""
+    sketches = stored(daily_user_sketches(_events(spark, base)), "daily-users")
+    return distinct_users_by_range(sketches, trailing_ranges(sketches, ACTIVITY_DAYS))

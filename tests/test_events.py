@@ -139,3 +139,26 @@ def test_sessions_match_brute_force_with_hot_user_and_exact_gaps(spark):
     want_utc = [(u, s.astimezone(dt.timezone.utc).replace(tzinfo=None), e.astimezone(dt.timezone.utc).replace(tzinfo=None), n, a)
                 for u, s, e, n, a in want]
     assert plain(got) == sorted(want_utc)
+
+
+def test_distinct_users_of_day_ranges(spark):
+    from tests.oracle import sf_dir_path
+    base = sf_dir_path("sf0.01")
+    found = {(r[0], r[1]): r[2] for r in events.run_distinct_users_by_range(spark, base).collect()}
+    exact = duck(base).execute("""
+        WITH d AS (SELECT DISTINCT event_time::DATE AS day, user_id FROM app_events),
+        r AS (SELECT DISTINCT day - n + 1 AS first_day, day AS last_day FROM d, (VALUES (7), (30)) t(n))
+        SELECT first_day::DATE, last_day, count(DISTINCT user_id) FROM r JOIN d ON day BETWEEN first_day AND last_day GROUP BY 1, 2
+    """).fetchall()
+    assert len(found) == len(exact)
+    assert all(abs(found[first, last] - users) <= 0.05 * users for first, last, users in exact)
+
+
+def test_day_ranges_without_users_are_empty(spark):
+    import datetime as dt
+    day = dt.datetime(2024, 5, 5, 12)
+    rows = spark.createDataFrame([(None, day), (1, day + dt.timedelta(9)), (1, day + dt.timedelta(10))], "user_id long, event_time timestamp")
+    sketches = events.daily_user_sketches(rows)
+    ranges = spark.createDataFrame([(dt.date(2024, 5, a), dt.date(2024, 5, b)) for a, b in ((5, 5), (6, 7), (1, 31), (1, 31))], "first_day date, last_day date")
+    got = sorted(tuple(r) for r in events.distinct_users_by_range(sketches, ranges).collect())
+    assert [r[2] for r in got] == [1, 0, 0]
