@@ -336,11 +336,20 @@ def abandoned_carts(events: DataFrame, profiles: DataFrame, within_hours: int =
     with the user's country and segment.
 
     Re-delivered additions count once; additions too close to the latest event to be decided
-    are left out. The next purchase is looked for in two steps that no hot user can
-    overload: among the rows of the same user and hour, and then in the first purchases of
-    the user's following hours, of which there is one row each.
+    are left out.
     """
     latest = events.agg(F.max(F.unix_micros("event_time"))).first()[0]
+    return enrich_by_user(unanswered_carts(events, latest, within_hours), profiles, ENRICH_FIELDS)
+
+
+def unanswered_carts(events: DataFrame, latest: int | None, within_hours: int = 24) -> DataFrame:
+    """Distinct cart additions (event_id, user_id, event_time) whose ``within_hours`` ended by
+    ``latest`` (microseconds) without a purchase of the same user.
+
+    The next purchase is looked for in two steps that no hot user can overload: among the
+    rows of the same user and hour, and then in the first purchases of the user's following
+    hours, of which there is one row each.
+    """
     span = within_hours * MICROS_PER_HOUR
     rows = events.where(F.col("event_type").isin("add_to_cart", "purchase") & F.col("user_id").isNotNull()).select(
         F.when(F.col("event_type") == "add_to_cart", F.struct("event_id", "event_time")).alias("addition"),
@@ -356,8 +365,7 @@ def abandoned_carts(events: DataFrame, profiles: DataFrame, within_hours: int =
     following = Window.partitionBy("user_id").orderBy("hour").rangeBetween(1, within_hours)
     hours = hours.select("user_id", "hour", F.min("first").over(following).alias("next"))
     abandoned = F.col("next").isNull() | (F.col("next") > F.col("at") + span)
-    carts = unanswered.join(hours, on=["user_id", "hour"]).where(abandoned).select("addition.event_id", "user_id", "addition.event_time")
-    return enrich_by_user(carts, profiles, ENRICH_FIELDS)
+    return unanswered.join(hours, on=["user_id", "hour"]).where(abandoned).select("addition.event_id", "user_id", "addition.event_time")
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:

@@ -61,3 +61,14 @@ SELECT a.key, a.field, b.value AS old_value, a.value AS new_value
 FROM a LEFT JOIN b ON a.key = b.key AND a.field = b.field
 WHERE b.key IS NULL OR b.value IS DISTINCT FROM a.value
 """
+
+PURCHASE_HISTORY_TO_PROFILES_SQL = """
+WITH h AS (
+  SELECT 'user:' || user_id AS key,
+         MAP {'purchases': count(DISTINCT event_id)::VARCHAR, 'first_purchase': min(event_time)::DATE::VARCHAR,
+              'last_purchase': max(event_time)::DATE::VARCHAR} AS written
+  FROM app_events WHERE user_id IS NOT NULL AND event_type = 'purchase' GROUP BY user_id)
+SELECT coalesce(p.key, h.key) AS key,
+       CASE WHEN h.key IS NULL THEN p.attrs WHEN p.key IS NULL THEN h.written ELSE map_concat(p.attrs, h.written) END AS attrs
+FROM profiles p FULL JOIN h ON h.key = p.key
+"""

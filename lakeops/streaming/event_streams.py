@@ -20,7 +20,8 @@ from pyspark.sql.types import (
 from lakeops.operators.dedup import earliest_per_key
 from lakeops.sources.schemas import APP_EVENTS_SCHEMA
 from lakeops.operators.attributes import enrich_by_user
-from lakeops.plans.events import SESSION_GAP_MINUTES, join_sessions, user_sessions
+from lakeops.functions.expressions import MICROS_PER_HOUR
+from lakeops.plans.events import SESSION_GAP_MINUTES, join_sessions, unanswered_carts, user_sessions
 from lakeops.streaming.sinks import (
     arrivals,
     changelog_writer,
@@ -238,3 +239,71 @@ def read_sessions(spark: SparkSession, sink_dir: str) -> DataFrame:
     """All closed sessions, and those still open after the newest batch."""
     current = ~F.col("open") | (F.col("batch_id") == F.lit(last_batch(spark, sink_dir)))
     return read_committed(spark, sink_dir, SESSION_SCHEMA, current).drop("open")
+
+
+CART_SCHEMA = StructType(
+    [
+        StructField("event_id", LongType()),
+        StructField("user_id", LongType()),
+        StructField("event_type", StringType()),
+        StructField("event_time", TimestampType()),
+        StructField("waiting", BooleanType()),
+    ]
+)
+
+
+def report_abandoned_carts(
+    spark: SparkSession,
+    raw_dir: str,
+    sink_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    lateness: dt.timedelta = SESSION_LATENESS,
+    within_hours: int = 24,
+) -> StreamingQuery:
+    """Report each cart addition once it is certain that no purchase followed in time.
+
+    That is so when its ``within_hours`` ended more than ``lateness`` before the newest
+    event: purchases that arrive later are beyond the allowance. Additions and purchases
+    that can still matter travel in the sink's committed attempts, with one row that holds
+    the newest event time, so a replayed batch starts from the same state. Spark's own
+    outer join of two streams would pair all additions of a busy user with all of their purchases.
+    """
+    allowance = lateness // dt.timedelta(microseconds=1)
+    span = within_hours * MICROS_PER_HOUR
+    columns = CART_SCHEMA.fieldNames()[:-1]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        time = F.unix_micros("event_time")
+        kept = F.col("waiting") & (F.col("batch_id") == batch_id - 1)
+        before = read_committed(batch.sparkSession, sink_dir, CART_SCHEMA, kept).select(columns)
+        known = before.agg(F.max(time)).first()[0]
+        times = [t for t in (known, batch.agg(F.max(time)).first()[0]) if t is not None]
+        if not times:
+            return
+        newest = max(times)
+        relevant = F.col("event_type").isin("add_to_cart", "purchase") & F.col("user_id").isNotNull()
+
+        def carts(rows: DataFrame) -> DataFrame:
+            held = before.unionByName(rows.select(columns)).where(relevant).distinct()
+            if known is not None:
+                held = held.where(time >= known - allowance - span)
+            found = unanswered_carts(held, newest - allowance - 1, within_hours).withColumn("event_type", F.lit("add_to_cart"))
+            clock = rows.sparkSession.range(1).select(
+                F.lit(None).cast("long").alias("event_id"), F.lit(None).cast("long").alias("user_id"),
+                F.lit(None).cast("string").alias("event_type"), F.timestamp_micros(F.lit(newest)).alias("event_time"),
+            )
+            waiting = held.where(time >= newest - allowance - span).unionByName(clock)
+            return found.withColumn("waiting", F.lit(False)).unionByName(waiting.withColumn("waiting", F.lit(True)))
+
+        committed_writer(sink_dir, carts)(batch, batch_id)
+
+    stream = arrivals(spark, raw_dir, APP_EVENTS_SCHEMA, max_files_per_trigger)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(step)
+    return start(writer, trigger)
+
+
+def read_abandoned_carts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Every abandoned addition reported so far: event_id, user_id, event_time."""
+    return read_committed(spark, sink_dir, CART_SCHEMA, ~F.col("waiting")).select("event_id", "user_id", "event_time")

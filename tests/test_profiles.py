@@ -10,6 +10,7 @@ CASES = [
     ("run_profile_field_coverage", "PROFILE_FIELD_COVERAGE_SQL"),
     ("run_profile_history", "PROFILE_HISTORY_SQL"),
     ("run_profile_changes", "PROFILE_CHANGES_SQL"),
+    ("run_purchase_history_to_profiles", "PURCHASE_HISTORY_TO_PROFILES_SQL"),
 ]
 
 
@@ -99,3 +100,11 @@ def test_repair_of_the_stored_table_loses_no_user(spark, odd):
     stored = [r.key for r in spark.read.parquet(f"{odd}/profiles.parquet").collect()]
     number = lambda key: "user:" + str(int(key[5:])) if key[5:].isdigit() else key
     assert sorted(r.key for r in repaired.collect()) == sorted({number(k) for k in stored})
+
+
+def test_writing_purchase_history_again_changes_nothing(spark, odd):
+    store = spark.read.parquet(f"{odd}/profiles.parquet")
+    events = spark.read.parquet(f"{odd}/app_events.parquet")
+    once = profiles.with_purchase_history(store, events)
+    twice = profiles.with_purchase_history(once, events.union(events))
+    assert {r[0]: r[1] for r in once.collect()} == {r[0]: r[1] for r in twice.collect()}
