@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeops.sources.schemas import APP_EVENTS_SCHEMA
 from lakeops.streaming import event_streams, weather_streams
-from lakeops.streaming.sinks import read_committed
+from lakeops.streaming.sinks import read_committed, run_to_end
 
 START = dt.datetime(2024, 3, 1)
 
@@ -70,3 +70,22 @@ def test_validation_stopped_between_its_two_writes(spark, odd, tmp_path, monkeyp
     want = weather_streams.quarantine_reason(readings)
     got = weather_streams.read_validated(spark, clean, faulty)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_abandoned_carts_are_reported_once_they_are_certain(spark, tmp_path):
+    # made-up arrivals (event, user, type, hours after the start), a restart after each slice
+    slices = [
+        [(1, 7, "add_to_cart", 0), (2, 7, "add_to_cart", 30), (3, 8, "add_to_cart", 0), (4, None, "add_to_cart", 0)],
+        [(5, 7, "purchase", 54), (1, 7, "add_to_cart", 0), (6, 8, "view", 300)],
+        [(7, 8, "purchase", 24), (8, 9, "view", 15 * 24), (9, 9, "add_to_cart", 40)],
+        [(10, 9, "view", 15 * 24 + 1), (1, 7, "add_to_cart", 0)],
+        [(1, 7, "add_to_cart", 0), (11, 9, "view", 40 * 24), (12, 9, "add_to_cart", 39 * 24)],
+    ]
+    raw, sink, checkpoint = (str(tmp_path / n) for n in ("raw", "sink", "checkpoint"))
+    reported = []
+    for rows in slices:
+        full = [(e, u, None, None, kind, START + dt.timedelta(hours=h), START, None) for e, u, kind, h in rows]
+        spark.createDataFrame(full, APP_EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(raw)
+        run_to_end(event_streams.report_abandoned_carts(spark, raw, sink, checkpoint))
+        reported.append(sorted(r["event_id"] for r in event_streams.read_abandoned_carts(spark, sink).collect()))
+    assert reported == [[], [], [], [1], [1, 9]]
