@@ -14,12 +14,15 @@ closest text of each other group, and then pair by pair, so no pair of a bucket
 undecided, while large groups of copies cost rows in proportion to their size. Texts are
 only read for pairs that could be similar by their marks, short bit strings that bound how
 many shingles differ.
+
+Very large buckets, as a common passage makes them, are divided by the rarest shingles of
+their texts, of which similar texts always share one, so no similar pair is lost.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +40,8 @@ SKETCHES = 16
 PICKS = 3
 MARK_BITS = 1024
 BUCKET_ROWS = 10_000
-NEXT_BANDS = 3
+ORDER_TEXTS = 10_000
+ORDER_SHINGLES = 100_000
 PART_ROWS = 1_000
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -167,25 +171,71 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return first.join(second, ["src", "dst"]).mapInArrow(_verify_batches, "src binary, dst binary").checkpoint()
 
 
-def _bucket_members(distinct: DataFrame) -> DataFrame:
-    """One row (band, text_key, weight) per text and sketch that other texts share;
-    weight is the number of members of all the text's buckets.
+def rarest_shingles(hashes: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The labelled shingles of each text that come first when those in ``common`` (sorted)
+    come last, and their bounds.
 
-    Buckets of more than ``BUCKET_ROWS`` texts, as a very common passage makes them, are
-    divided: their members must also share one of the next ``NEXT_BANDS`` sketches, which
-    texts that are alike as a whole nearly always do.
+    Of n shingles these are one more than a text can lack of another that is similar, so
+    two texts with a similarity of ``MIN_SIMILARITY`` always have one of them in common.
     """
-    members = distinct.select("text_key", F.posexplode("bands").alias("at", "band"))
+    sizes = np.diff(bounds)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((hashes, np.isin(hashes, common), owner))
+    taken = np.where(sizes > 0, np.floor(sizes * (1 - MIN_SIMILARITY) + 1e-6).astype(np.int64) + 1, 0)
+    first = np.arange(len(hashes)) - np.repeat(bounds[:-1], sizes) < np.repeat(taken, sizes)
+    return hashes[order[first]], np.concatenate([[0], np.cumsum(taken)])
+
+
+def _shingle_lists(common: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Lists each text's rarest shingles, or all of them without ``common``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch, "text"):
+                s = words(block.column("text")).shingles()
+                hashes, bounds = labelled(s.hashes, s.bounds), s.bounds
+                if common is not None:
+                    hashes, bounds = rarest_shingles(hashes, bounds, common)
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
+                yield pa.record_batch([block.column("text_key"), lists], ["text_key", "shingles"])
+
+    return run
+
+
+def _divided(crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row (text_key, band, size) per text of ``crowded`` and rare shingle that others share.
+
+    Any order of shingles that all texts agree on finds every similar pair. Which shingles
+    are common, and so come last, is estimated from about ``ORDER_TEXTS`` of the texts.
+    """
+    crowded = stored(crowded, "crowded")
+    parts = F.lit(crowded.count() // ORDER_TEXTS + 1)
+    texts = texts.join(broadcast_if_small(crowded), "text_key", "left_semi")
+    schema = "text_key binary, shingles array<long>"
+    some = texts.where(F.pmod(F.xxhash64("text_key"), parts) == 0).mapInArrow(_shingle_lists(None), schema)
+    counts = some.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    most = counts.where("n > 2").orderBy(F.desc("n"), "shingle").limit(ORDER_SHINGLES).toArrow()
+    common = np.sort(most.column("shingle").to_numpy().view(np.uint64))
+    members = texts.mapInArrow(_shingle_lists(common), schema).select("text_key", F.explode("shingles").alias("band")).checkpoint()
     buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = members.join(buckets, "band")
-    following = F.explode(F.sequence(F.lit(1), F.lit(NEXT_BANDS)))
-    crowded = shared.where(F.col("size") > BUCKET_ROWS).select("text_key", "at", "band", following.alias("next"))
-    crowded = crowded.join(distinct.select("text_key", "bands"), "text_key")
-    crowded = crowded.select("text_key", F.xxhash64("band", F.get("bands", (F.col("at") + F.col("next")) % SKETCHES)).alias("band"))
-    divided = crowded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = shared.where(F.col("size") <= BUCKET_ROWS).select("band", "text_key", "size").unionByName(crowded.join(divided, "band"))
+    return members.join(buckets, "band").select("text_key", "band", "size")
+
+
+def _shared_sketches(distinct: DataFrame) -> DataFrame:
+    """One row (text_key, band, size) per text and sketch that other texts share."""
+    members = distinct.select("text_key", F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return members.join(buckets, "band").select("text_key", "band", "size")
+
+
+def _bucket_members(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row (band, text_key, weight) per text and bucket; weight is the number of members
+    of all the text's buckets. Buckets of more than ``BUCKET_ROWS`` texts are divided."""
+    crowded = shared.where(F.col("size") > BUCKET_ROWS).select("text_key").distinct()
+    if not crowded.isEmpty():
+        shared = shared.where(F.col("size") <= BUCKET_ROWS).unionByName(_divided(crowded, texts))
     weights = shared.groupBy("text_key").agg(F.sum("size").alias("weight"))
-    return shared.drop("size").join(weights, "text_key")
+    return shared.select("band", "text_key").join(weights, "text_key")
 
 
 def _led_pairs(members: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -244,15 +294,18 @@ def _pairs_across(members: DataFrame, distinct: DataFrame) -> DataFrame:
     whose marks rule out ``MIN_SIMILARITY``; with the group of dst and how many marks differ.
 
     One text of such a pair is always outside the main group, so pairs within that
-    group are never formed. Large buckets are dealt out in parts.
+    group are never formed. A pair that shares several buckets comes from one of them.
+    Large buckets are dealt out in parts.
     """
     traits = distinct.select("text_key", "shingles", "marks")
-    members = members.join(traits, "text_key").withColumn("parts", F.ceil(F.col("size") / PART_ROWS).cast("int"))
+    buckets = members.groupBy("text_key").agg(F.collect_set("band").alias("bands"))
+    members = members.join(buckets, "text_key").join(traits, "text_key").withColumn("parts", F.ceil(F.col("size") / PART_ROWS).cast("int"))
     a = members.where("label != main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("a")
     b = members.withColumn("part", F.pmod(F.xxhash64("text_key"), F.col("parts")).cast("int")).alias("b")
     once = (F.col("b.label") == F.col("b.main")) | (F.col("a.text_key") < F.col("b.text_key"))
     same = (F.col("a.band") == F.col("b.band")) & (F.col("a.part") == F.col("b.part"))
-    pairs = a.join(b, same & (F.col("a.label") != F.col("b.label")) & once & _may_be_near("a", "b"))
+    least = F.col("a.band") == F.array_min(F.array_intersect("a.bands", "b.bands"))
+    pairs = a.join(b, same & (F.col("a.label") != F.col("b.label")) & once & _may_be_near("a", "b") & least)
     return pairs.select(
         F.col("a.text_key").alias("src"), F.col("b.text_key").alias("dst"), F.col("b.label").alias("group"), _differing("a", "b").alias("differing")
     )
@@ -287,14 +340,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, text_key binary, bands array<long>, shingles long, marks array<long>"
     sketched = keyed.mapInArrow(_sketch_batches, schema).checkpoint()
     distinct = stored(sketched.groupBy("text_key").agg(*(F.first(c).alias(c) for c in ("bands", "shingles", "marks"))), "sketches")
-    members = _bucket_members(distinct).checkpoint()
+    shared = _shared_sketches(distinct).checkpoint()
 
-    wanted = members.select("text_key").distinct()
+    wanted = shared.select("text_key").distinct()
     first_ids = sketched.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
     sources = stored(first_ids.join(wanted, "text_key").select("doc_id", F.col("text_key").alias("_key")), "shared-texts")
     same_row = keyed["doc_id"].eqNullSafe(sources["doc_id"]) & (keyed["text_key"] == sources["_key"])
     texts = keyed.join(broadcast_if_small(sources), same_row, "left_semi").dropDuplicates(["text_key"]).select("text_key", "text").checkpoint()
 
+    members = _bucket_members(shared, texts).checkpoint()
     links = _links(distinct, members, texts)
     nodes = links.select(F.explode(F.array("src", "dst")).alias("text_key")).distinct()
     groups = connected_components(nodes, links, "text_key")

@@ -63,6 +63,25 @@ def test_crowded_buckets_are_divided(documents, monkeypatch):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(group))
 
 
+def test_similar_texts_of_a_crowded_bucket_stay_together(documents, monkeypatch):
+    """The two texts share four of the sixteen sketches, none of them close to another."""
+    monkeypatch.setattr(near_dedup, "BUCKET_ROWS", 1)
+    rng = random.Random(22196)
+    base = [f"w{i}" for i in range(100)]
+    copy = list(base)
+    for at in rng.sample(range(5, 95), 2):
+        copy[at] = "new22196"
+    rows = near_duplicate_classes(documents([(0, " ".join(base)), (1, " ".join(copy))])).collect()
+    assert {r.class_id for r in rows} == {0}
+
+
+def test_rarest_shingles_leave_common_ones_to_the_end():
+    hashes = np.array([5, 1, 2, 3, 4, 9, 8], np.uint64)
+    rare, bounds = near_dedup.rarest_shingles(hashes, np.array([0, 5, 5, 7]), np.array([1, 8], np.uint64))
+    assert rare.tolist() == [2, 3, 9]
+    assert bounds.tolist() == [0, 2, 2, 3]
+
+
 def test_same_words_in_another_order_are_not_near(documents):
     parts = [" ".join(f"p{i}w{j}" for j in range(40)) for i in range(8)]
     rows = near_duplicate_classes(documents([(0, " ".join(parts)), (1, " ".join(reversed(parts)))])).collect()
