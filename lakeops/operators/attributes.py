@@ -304,40 +304,36 @@ def enrich_with_client(
     fields: Sequence[str],
     client_factory: Callable[[], AttributeClient],
 ) -> DataFrame:
-    """Append ``fields`` looked up in an external store, one client per task.
-
-    Runs as ``mapInArrow``: each Arrow batch's distinct keys go to the store in one
-    batched request, instead of one request per row. The output schema is declared,
-    so empty input, all-miss input and all-NULL columns are well formed. Same result
-    as :func:`enrich` for a store with the same content, under any partitioning.
-    ``client_factory`` must be self-contained (it is shipped to the workers).
+    """Append ``fields`` looked up in an external store, asking for every key once.
+
+    The distinct keys are dealt out in key order, so that each task asks for one range of
+    them, in one batched request per Arrow batch, and what the store returned is joined to
+    the rows. The number of requests follows the number of keys, not that of rows. The
+    schema is declared, so empty input, all-miss input and all-NULL columns are well
+    formed. Same result as :func:`enrich` for a store with the same content, under any
+    partitioning. ``client_factory`` must be self-contained (it is shipped to the workers).
     """
-    out_schema = StructType(
-        list(df.schema.fields) + [StructField(f, StringType(), True) for f in fields]
-    )
-    keyed = df.withColumn("_key", key)
-    names = list(df.columns)
     field_list = list(fields)
+    names = ["_key"] + [f"_field{i}" for i in range(len(field_list))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = None
         for batch in batches:
-            keys = batch.column(batch.schema.get_field_index("_key")).to_pylist()
-            wanted = sorted({k for k in keys if k is not None})
-            found: Mapping[str, Mapping[str, str]] = {}
-            if wanted:
-                if client is None:
-                    client = client_factory()
-                found = client.fetch(wanted)
-            columns = [batch.column(batch.schema.get_field_index(n)) for n in names]
-            for f in field_list:
-                values = [
-                    None if k is None else (found.get(k) or {}).get(f) for k in keys
-                ]
-                columns.append(pa.array(values, type=pa.string()))
-            yield pa.RecordBatch.from_arrays(columns, names=names + field_list)
-
-    return keyed.mapInArrow(run, out_schema)
+            keys = batch.column(0).to_pylist()
+            if not keys:
+                continue
+            if client is None:
+                client = client_factory()
+            found = client.fetch(keys)
+            columns = [pa.array([(found.get(k) or {}).get(f) for k in keys], type=pa.string()) for f in field_list]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, type=pa.string()), *columns], names=names)
+
+    keyed = df.withColumn("_key", key)
+    wanted = keyed.select("_key").where(F.col("_key").isNotNull()).distinct()
+    wanted = wanted.repartitionByRange("_key").sortWithinPartitions("_key")
+    found = wanted.mapInArrow(run, StructType([StructField(n, StringType(), True) for n in names]))
+    joined = lookup_join(keyed, found, "_key")
+    return joined.select(*df.columns, *[F.col(n).alias(f) for n, f in zip(names[1:], field_list)])
 
 
 def map_partitions(

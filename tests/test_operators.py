@@ -140,6 +140,27 @@ def test_client_enrichment_equals_join(spark):
     assert misses.count() == 6
 
 
+def test_client_is_asked_for_every_key_once(spark, tmp_path):
+    log = str(tmp_path)
+
+    def make():
+        class Client:
+            def fetch(self, keys):
+                import uuid
+
+                with open(f"{log}/{uuid.uuid4().hex}", "w") as f:
+                    f.write("\n".join(keys))
+                return {k: {"country": k} for k in keys}
+
+        return Client()
+
+    events = spark.range(200).select("id", (F.col("id") % 5).alias("user_id")).repartition(7)
+    got = enrich_with_client(events, entity_key("user:", "user_id"), ["country"], make).collect()
+    assert len(got) == 200 and all(r["country"] == f"user:{r['user_id']}" for r in got)
+    asked = [k for f in tmp_path.iterdir() for k in f.read_text().split("\n")]
+    assert sorted(asked) == [f"user:{i}" for i in range(5)]
+
+
 def test_map_partitions_names_output(spark):
     df = spark.range(5).withColumnRenamed("id", "x")
 
