@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.functions.expressions import station_text
-from lakeops.operators.joins import lookup_join
+from lakeops.operators.joins import broadcast_if_small, lookup_join
 from lakeops.operators.spatial import connected_components, links_within, nearest_neighbours, pairs_within
+from lakeops.session import stored
 from lakeops.sources.parquet import read_table
 
 NEIGHBOUR_KM = 100.0
@@ -62,18 +63,21 @@ def readings_neighbour_check(readings: DataFrame, stations: DataFrame, max_km: f
     ``max_km`` on that day, so that faulty sensors stand out.
 
     A station-day counts with its latest delivery. Only stations of the inventory take
-    part. A value is sent to the neighbours of its station and meets theirs in one
-    aggregation by station and day, which holds no more than one value per neighbour.
+    part. Readings are dealt out by day once; the list of neighbours comes to them, so the
+    values that a station receives from its neighbours meet without being shuffled.
     """
     known = stations.select("station_id").distinct()
+    near = pairs_within(stations, max_km).select("station_id", "neighbour_id")
+    itself = known.select("station_id", F.col("station_id").alias("neighbour_id"))
+    receivers = broadcast_if_small(stored(near.unionByName(itself), "neighbours"))
     usable = readings.where(F.col("station_id").isNotNull() & F.col("date").isNotNull() & F.col("tempAvg").isNotNull())
-    latest = usable.groupBy(station_text().alias("station_id"), "date").agg(F.max(F.struct("loaded_at", "tempAvg"))["tempAvg"].alias("value"))
-    values = latest.join(known, on="station_id", how="left_semi")
-    sent = values.join(pairs_within(stations, max_km), on="station_id").select(
-        F.col("neighbour_id").alias("station_id"), "date", F.lit(None).cast("int").alias("temp_avg"), F.col("value").alias("near")
+    usable = usable.select(station_text().alias("station_id"), "date", "tempAvg", "loaded_at").join(broadcast_if_small(known), "station_id", "left_semi")
+    latest = usable.repartition("date").groupBy("station_id", "date").agg(F.max(F.struct("loaded_at", "tempAvg"))["tempAvg"].alias("value"))
+    own = F.col("station_id") == F.col("neighbour_id")
+    sent = latest.join(receivers, "station_id").select(
+        F.col("neighbour_id").alias("station_id"), "date", F.when(own, F.col("value")).alias("temp_avg"), F.when(~own, F.col("value")).alias("near")
     )
-    own = values.select("station_id", "date", F.col("value").alias("temp_avg"), F.lit(None).cast("int").alias("near"))
-    met = own.unionByName(sent).groupBy("station_id", "date").agg(
+    met = sent.groupBy("station_id", "date").agg(
         F.max("temp_avg").alias("temp_avg"), F.count("near").alias("neighbours"), F.percentile("near", 0.5).alias("neighbour_median")
     )
     return met.where(F.col("temp_avg").isNotNull()).withColumn("difference", F.col("temp_avg") - F.col("neighbour_median"))

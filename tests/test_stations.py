@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from lakeops.plans import stations, stations_sql
@@ -20,6 +22,20 @@ def test_matches_check_sql(spark, fn, sql, folder):
     assert_same(df, duck(base), getattr(stations_sql, sql))
 
 
+def test_neighbour_values_are_not_shuffled(spark):
+    # invented stations next to each other, with one reading each
+    places = spark.createDataFrame([(f"S{i}", 10.0 + i / 100, 10.0) for i in range(5)], "station_id string, latitude double, longitude double")
+    readings = spark.createDataFrame(
+        [(f"S{i}".encode(), dt.date(2020, 1, 1), 1000 + i, dt.datetime(2020, 1, 2)) for i in range(5)],
+        "station_id binary, date date, tempAvg int, loaded_at timestamp")
+    found = stations.readings_neighbour_check(readings, places)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    by_date = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashpartitioning" in line and "date#" in line]
+    assert len(by_date) == 1 and by_date[0].startswith("date#")
+    assert {(r["station_id"], r["neighbours"], r["neighbour_median"]) for r in found.collect()} == {
+        ("S0", 4, 1002.5), ("S1", 4, 1002.5), ("S2", 4, 1002.0), ("S3", 4, 1001.5), ("S4", 4, 1001.5)}
+
+
 def test_neighbours_on_made_up_points(spark):
     # invented points: two at the same place, one far away, one alone near a pole
     pts = spark.createDataFrame(
