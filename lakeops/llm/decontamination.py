@@ -137,12 +137,13 @@ class ItemIndex:
     def matches(self, text: Words) -> Iterator[tuple[int, int, int, float]]:
         """(text, item id, first word, similarity) of each text's items, at their best place."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
+        shingles = text.shingles()
         for _, owner, item, start in sorted(self.candidates(text)):
             if best.get((owner, item), (0.0, 0))[0] == 1.0:
                 continue
-            size = len(self.items[item][1])
-            window = text.text(owner)[max(start, 0) : start + size]
-            similarity = weighted_similarity(self.shingles[item], Counter(_shingles(window)))
+            last = start + len(self.items[item][1]) - SHINGLE_WORDS
+            window = shingles.text(owner)[max(start, 0) : max(last + 1, 0)]
+            similarity = weighted_similarity(self.shingles[item], Counter(window.tolist()))
             if similarity >= MIN_SIMILARITY:
                 best[owner, item] = max(best.get((owner, item), (0.0, 0)), (similarity, -max(start, 0)))
         for (owner, item), (similarity, start) in sorted(best.items()):
